@@ -73,7 +73,8 @@ def deduplicate(df: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFram
         return df
     if not rules.dedup_keys:
         return dedup_rows(df)
-    return dedup_by_keys(df, rules.dedup_keys, SURVIVOR_PRIORITY)
+    # Valid lines carry only the allowed units, so the unit can be packed by its rank.
+    return dedup_by_keys(df, rules.dedup_keys, SURVIVOR_PRIORITY, {"unidad": rules.valid_units})
 
 
 def cleanse_deliveries(raw: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:

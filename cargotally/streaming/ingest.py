@@ -54,7 +54,9 @@ def merge_files(
     fresh = valid_lines(parse_csv_lines(new_lines), rules).select(*RAW_COLUMNS)
     touched = fresh.select(*CLEANSED_KEYS).distinct()
     stored = read_cleansed(spark, cleansed_path).join(touched, list(CLEANSED_KEYS), "left_semi")
-    merged = dedup_by_keys(stored.unionByName(fresh), rules.dedup_keys, SURVIVOR_PRIORITY)
+    merged = dedup_by_keys(
+        stored.unionByName(fresh), rules.dedup_keys, SURVIVOR_PRIORITY, {"unidad": rules.valid_units}
+    )
     # Materialise before replacing the partitions it was read from.
     merged = merged.checkpoint(eager=True)
     write_partitions(merged, cleansed_path, CLEANSED_KEYS)
