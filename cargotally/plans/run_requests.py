@@ -1,12 +1,11 @@
 """Requested runs of the job, taken from a table of run parameters.
 
 Validation resolves defaults and rejects malformed requests before any delivery line is
-read.  The summaries of all accepted runs are then computed in **one pass** over the
-lines: the accepted runs (a parameter table with a checked, small row count) are
-broadcast and joined to the valid lines, each line meeting only the runs whose range
-and country it can reach; dedup and totals then group by run id as well.  A run's dedup
-keys are applied by masking the columns outside its key, so runs with different keys
-share one aggregate.
+read.  The summaries of all accepted runs are then computed together: dedup happens
+before the range and country filters, so every run with the same dedup configuration
+shares one set of survivors.  Each configuration (usually one or two) is deduplicated
+once; its survivors are joined to the runs using it (a broadcast parameter table with a
+checked, small row count) and all runs' totals come from one aggregate keyed by run id.
 
 Applying the requests in order to a store is expressed set-wise: each stored
 partition ends with the rows of the last passing run that produced it, or keeps its old
@@ -29,9 +28,9 @@ from cargotally.plans.rules import (
     DEFAULT_END,
     DEFAULT_START,
     KNOWN_ENVIRONMENTS,
-    SURVIVOR_PRIORITY,
 )
-from cargotally.plans.summary import valid_lines
+from cargotally.plans.rules import DeliveryRules
+from cargotally.plans.summary import deduplicate, valid_lines
 from cargotally.schema import PARTITION_KEYS, RAW_COLUMNS, STORE_COLUMNS
 from cargotally.sources.store import read_store, write_partitions, write_partitions_whole
 from cargotally.sources.workspace import new_work_dir
@@ -93,47 +92,36 @@ def resolved_runs(params: DataFrame) -> DataFrame:
         "bonus": F.coalesce(F.col("bonus_types"), _str_array(BONUS_TYPES)),
         "mode": mode,
     }
+    cols["keys"] = F.when(mode == "keys", keys).otherwise(_str_array([]))
     runs = runs.withColumns(cols)
-    flags = {
-        f"_key_{c}": F.when(F.col("mode") == "keys", F.array_contains(keys, c)).otherwise(F.col("mode") == "rows")
-        for c in RAW_COLUMNS
-    }
-    return runs.withColumns(flags).select(
-        "run_id", "requested_at", "start_date", "end_date", "country", "factor", "routine", "bonus", "mode", *flags
+    return runs.select(
+        "run_id", "requested_at", "start_date", "end_date", "country", "factor", "routine", "bonus", "mode", "keys"
     )
 
 
-def _reaches(run_prefix: str = "") -> Column:
-    """Join condition: a valid line can contribute to a run.  Range and country are
-    tested before dedup only when the run's dedup key holds that column (or the run does
-    not dedup by key), so a pre-filter never changes which line survives."""
-    date_in = F.col("fecha_proceso").between(F.col("start_date"), F.col("end_date"))
-    country_in = F.col("country").isNull() | (F.col("pais") == F.col("country"))
-    by_key = F.col("mode") == "keys"
-    range_ok = (by_key & ~F.col("_key_fecha_proceso")) | date_in
-    country_ok = (by_key & ~F.col("_key_pais")) | country_in
-    return range_ok & country_ok
-
+def _survivors(lines: DataFrame, mode: str, keys: tuple[str, ...]) -> DataFrame:
+    """Valid lines after one dedup configuration: by key, whole rows, or none."""
+    rules = DeliveryRules(drop_duplicates=mode != "none", dedup_keys=keys if mode == "keys" else ())
+    return deduplicate(lines, rules)
 
-def _summaries_for(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    joined = lines.join(F.broadcast(runs), _reaches(), "inner")
-    group = [F.col("run_id")]
-    for c in RAW_COLUMNS:
-        group.append(F.when(F.col(f"_key_{c}"), F.col(c)).alias(f"_g_{c}"))
-    group.append(F.when(F.col("mode") == "none", F.col("_line_id")).alias("_g_line"))
-    order = list(SURVIVOR_PRIORITY) + [c for c in RAW_COLUMNS if c not in SURVIVOR_PRIORITY]
-    fields = []
-    for i, c in enumerate(order):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(c)]
-    survivors = joined.groupBy(*group).agg(F.min(F.struct(*fields)).alias("_s"))
-    cleansed = survivors.select("run_id", *[F.col(f"_s.{c}").alias(c) for c in RAW_COLUMNS])
 
-    params = runs.select("run_id", "start_date", "end_date", "country", "factor", "routine", "bonus")
-    r = cleansed.join(F.broadcast(params), "run_id")
-    kept = r.where(
-        F.col("fecha_proceso").between(F.col("start_date"), F.col("end_date"))
-        & (F.col("country").isNull() | (F.col("pais") == F.col("country")))
-        & (F.array_contains("routine", F.col("tipo_entrega")) | F.array_contains("bonus", F.col("tipo_entrega")))
+def _summaries_for(lines: DataFrame, runs: DataFrame, configs: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
+    """Dedup comes before the range and country filters, so runs sharing a dedup
+    configuration share its survivors: each configuration is deduplicated once (over all
+    valid lines) and its survivors are then joined to the runs that use it."""
+    params = runs.select(
+        "run_id", "start_date", "end_date", "country", "factor", "routine", "bonus", "mode", "keys"
+    )
+    reach = F.col("fecha_proceso").between(F.col("start_date"), F.col("end_date")) & (
+        F.col("country").isNull() | (F.col("pais") == F.col("country"))
+    )
+    tagged = None
+    for mode, keys in configs:
+        users = params.where((F.col("mode") == mode) & (F.col("keys") == _str_array(keys)))
+        piece = _survivors(lines, mode, keys).join(F.broadcast(users), reach, "inner")
+        tagged = piece if tagged is None else tagged.unionByName(piece)
+    kept = tagged.where(
+        F.array_contains("routine", F.col("tipo_entrega")) | F.array_contains("bonus", F.col("tipo_entrega"))
     )
     factor = F.when(F.col("unidad") == "CS", F.col("factor")).when(F.col("unidad") == "ST", F.lit(1).cast("bigint"))
     units = F.col("cantidad").cast("bigint") * factor
@@ -166,20 +154,22 @@ def _summaries_for(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def summaries_by_run(raw: DataFrame, params: DataFrame) -> DataFrame:
     """The summary rows of every accepted request, tagged with ``run_id``.
 
-    The accepted requests are counted first (a tiny action on the parameter table) so
-    the broadcast side has a proven bound; beyond ``MAX_RUNS_PER_PASS`` runs, they are
-    split into several passes whose results are unioned.
+    The accepted requests and their distinct dedup configurations are read first (tiny
+    actions on the parameter table), so the broadcast side has a proven bound; beyond
+    ``MAX_RUNS_PER_PASS`` runs, they are split into several passes whose results are
+    unioned.  Each configuration scans the lines once.
     """
     runs = resolved_runs(params)
     n = runs.count()
-    lines = valid_lines(raw.select(*RAW_COLUMNS)).withColumn("_line_id", F.monotonically_increasing_id())
+    configs = sorted({(r["mode"], tuple(r["keys"])) for r in runs.select("mode", "keys").distinct().collect()})
+    lines = valid_lines(raw.select(*RAW_COLUMNS))
     if n <= MAX_RUNS_PER_PASS:
-        return _summaries_for(lines, runs)
+        return _summaries_for(lines, runs, configs)
     passes = -(-n // MAX_RUNS_PER_PASS)
     out = None
     for i in range(passes):
         part = runs.where(F.pmod(F.xxhash64("run_id"), F.lit(passes)) == i)
-        piece = _summaries_for(lines, part)
+        piece = _summaries_for(lines, part, configs)
         out = piece if out is None else out.unionByName(piece)
     return out
 
