@@ -89,12 +89,17 @@ class QualityGateError(RuntimeError):
 def enforce_quality_gate(df: DataFrame, rules: Sequence[Rule] | None = None) -> dict[str, int]:
     """Run every check in one action and raise on the first failing rule, in order.
 
-    Returns the counts when all pass.  An empty table passes.
+    Returns the counts when all pass, plus ``rows``, the number of rows checked (counted
+    in the same aggregate).  An empty table passes.
     """
     rules = list(rules) if rules is not None else summary_rules()
-    row = violation_counts(df, rules).first()
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(r.violation).cast("bigint").alias(r.name) for r in rules],
+    ).first()
     counts = {r.name: int(row[r.name] or 0) for r in rules}
     for r in rules:
         if counts[r.name] > 0:
             raise QualityGateError(r.name, counts[r.name])
+    counts["rows"] = int(row["rows"])
     return counts

@@ -34,15 +34,15 @@ def publish(
     """Validate ``new_rows`` (store columns) and replace their partitions in the store.
 
     Raises :class:`~cargotally.operators.quality.QualityGateError` before any write when
-    an invariant fails.  Returns the violation counts (all zero).
+    an invariant fails.  Returns the violation counts (all zero) and ``rows``.
     """
     rows = new_rows.select(*STORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = enforce_quality_gate(rows)
         if layout == "plain":
-            write_plain_layout(rows, store_path, keys)
+            write_plain_layout(rows, store_path, keys, counts["rows"])
         elif layout == "partitioned":
-            write_partitions(rows, store_path, keys)
+            write_partitions(rows, store_path, keys, counts["rows"])
         else:
             raise ValueError(f"unknown layout {layout!r}")
         return counts

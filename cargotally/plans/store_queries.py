@@ -35,10 +35,11 @@ def seed_store(spark: SparkSession, tables_dir: str, label: str, keys=PARTITION_
     """A new store folder holding the stored summary, partitioned by ``keys``."""
     path = new_work_dir(spark, label)
     stored = read_table(spark, tables_dir, "summary_store")
+    rows = stored.count()  # answered from Parquet footers, no data is read
     if layout == "plain":
-        write_plain_layout(stored, path, keys)
+        write_plain_layout(stored, path, keys, rows)
     else:
-        write_partitions_whole(stored, path, keys)
+        write_partitions_whole(stored, path, keys, rows)
     return path
 
 

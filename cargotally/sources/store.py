@@ -9,8 +9,13 @@ Two layouts are supported:
   ``key=value`` names and then moved into place one folder per partition.  The data
   files keep every column, so the plain layout reads back without partition inference.
 
-Writes rebalance rows by the partition keys first: each partition is written by few
-tasks (few files), and adaptive execution splits a partition that is too large.
+Before writing, rows are arranged by the partition keys so each partition is written
+by few tasks (few files).  A large or unknown input is *rebalanced*: adaptive execution
+sizes the tasks by bytes and splits an oversized (date, country) partition.  When the
+caller knows the input is small (``rows`` at most ``SMALL_WRITE_ROWS``), adaptive
+execution would merge everything into one task that then opens every partition file in
+turn; instead the rows are hash-partitioned by the keys over the default parallelism,
+so the per-file cost is shared by all cores.  No single partition can be large then.
 """
 
 from __future__ import annotations
@@ -23,6 +28,16 @@ from pyspark.sql import functions as F
 from cargotally.schema import PARTITION_KEYS, STORE_COLUMNS, STORE_SCHEMA
 from cargotally.sources.workspace import new_work_dir
 
+# Largest row count written with a fixed spread over the cores instead of a rebalance.
+SMALL_WRITE_ROWS = 5_000_000
+
+
+def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Cluster rows by the partition keys before a partitioned write (see module notes)."""
+    if rows is not None and rows <= SMALL_WRITE_ROWS:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.hint("rebalance", *keys)
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -37,15 +52,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(
-    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS
+    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
 ) -> None:
     """Replace the partitions of ``path`` present in ``df``; all others keep their files.
 
     Writing the same rows again changes nothing; writing no rows changes nothing.
-    Partition values are escaped in folder names by Spark.
+    Partition values are escaped in folder names by Spark.  ``rows``, when known, is the
+    number of rows in ``df``.
     """
     (
-        df.hint("rebalance", *keys)
+        arrange_for_write(df, keys, rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -53,9 +69,11 @@ def write_partitions(
     )
 
 
-def write_partitions_whole(df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
+def write_partitions_whole(
+    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
+) -> None:
     """Create a new partitioned table at ``path`` holding exactly ``df``."""
-    df.hint("rebalance", *keys).write.mode("errorifexists").partitionBy(*keys).parquet(path)
+    arrange_for_write(df, keys, rows).write.mode("errorifexists").partitionBy(*keys).parquet(path)
 
 
 def read_store(
@@ -100,7 +118,7 @@ def plain_layout_folders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_plain_layout(
-    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS
+    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
 ) -> list[str]:
     """Replace the ``value1/value2`` folders of ``path`` present in ``df``.
 
@@ -116,7 +134,7 @@ def write_plain_layout(
     aside = f"{work}/replaced"
     copies = [f"_key{i}" for i in range(len(keys))]
     staged = df.withColumns({c: F.col(k) for c, k in zip(copies, keys)})
-    staged.hint("rebalance", *copies).write.partitionBy(*copies).parquet(staging)
+    arrange_for_write(staged, copies, rows).write.partitionBy(*copies).parquet(staging)
 
     fs, _, jvm = _jvm_fs(spark, staging)
     Path = jvm.org.apache.hadoop.fs.Path

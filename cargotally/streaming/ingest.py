@@ -59,13 +59,13 @@ def merge_files(
     )
     # Materialise before replacing the partitions it was read from.
     merged = merged.checkpoint(eager=True)
-    write_partitions(merged, cleansed_path, CLEANSED_KEYS)
+    write_partitions(merged, cleansed_path, CLEANSED_KEYS, merged.count())
     if store_path is None:
         return
     summary = add_partition_key(summarize_deliveries(merged, rules)).select(*STORE_COLUMNS)
     summary = summary.checkpoint(eager=True)
-    enforce_quality_gate(summary)
-    write_partitions(summary, store_path)
+    checked = enforce_quality_gate(summary)
+    write_partitions(summary, store_path, rows=checked["rows"])
 
 
 def run_ingest(

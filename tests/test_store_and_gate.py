@@ -40,7 +40,7 @@ def test_violation_counts_and_gate_order(spark):
         enforce_quality_gate(df)
     assert err.value.rule == "total_positive" and err.value.violations == 2
     empty = spark.createDataFrame([], PARTS)
-    assert enforce_quality_gate(empty) == {"total_positive": 0, "parts_non_negative": 0, "total_covers_parts": 0}
+    assert enforce_quality_gate(empty) == {"total_positive": 0, "parts_non_negative": 0, "total_covers_parts": 0, "rows": 0}
     assert first_failure(empty).count() == 0
 
 
