@@ -217,3 +217,12 @@ def test_odd_tables_run(spark, name):
     else:
         df, keys = cleanse_deliveries(raw), ("pais", "fecha_proceso", "transporte", "ruta", "tipo_entrega", "material", "cantidad")
     assert df.count() == df.select(*keys).distinct().count()
+
+
+def test_quarantine_writes_cleansed_lines_beside_rejected(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "deliveries")
+    paths = diagnostics.write_quarantine(raw, str(tmp_path / "q"))
+    written = spark.read.parquet(paths["cleansed"])
+    expected = cleanse_deliveries(raw)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+    assert spark.read.parquet(paths["rejected"]).count() == diagnostics.rejected_lines(raw).count()
