@@ -156,3 +156,43 @@ def partition_changes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions a default run would replace, add or keep in the stored summary."""
     new_rows = delivery_summary_with_key(read_table(spark, tables_dir, "deliveries"))
     return partition_changes(new_rows, read_table(spark, tables_dir, "summary_store"))
+
+
+def partition_drift(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per (date folder, country) partition in either table: how the new rows differ from
+    the stored ones, matched on the summary key (NULL price equal to NULL).
+
+    ``only_stored`` and ``only_new`` count rows whose key is in one table only;
+    ``changed`` counts keys whose routine, bonus or total units differ; ``unchanged``
+    the rest.  One full outer join on the key, then one aggregate per partition.
+    """
+    key = ["pais", "fecha_proceso", "transporte_id", "ruta_id", "material_id", "precio_unitario"]
+    values = ["unidades_rutina", "unidades_bonificacion", "total_unidades"]
+    old = stored.select(*key, "fecha_folder", *[F.col(v).alias(f"_old_{v}") for v in values]).withColumn("_old", F.lit(True))
+    new = new_rows.select(*[F.col(k).alias(f"_n_{k}") for k in key], F.col("fecha_folder").alias("_n_folder"),
+                          *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn("_new", F.lit(True))
+    cond = None
+    for k in key:
+        eq = old[k].eqNullSafe(new[f"_n_{k}"])
+        cond = eq if cond is None else cond & eq
+    both = old.join(new, cond, "full_outer")
+    in_old, in_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(f"_old_{v}").eqNullSafe(F.col(f"_new_{v}"))
+    return both.groupBy(
+        F.coalesce("fecha_folder", "_n_folder").alias("fecha_folder"), F.coalesce("pais", "_n_pais").alias("pais")
+    ).agg(
+        F.count_if(in_old).cast("bigint").alias("rows_stored"),
+        F.count_if(in_new).cast("bigint").alias("rows_new"),
+        F.count_if(in_old & ~in_new).cast("bigint").alias("only_stored"),
+        F.count_if(in_new & ~in_old).cast("bigint").alias("only_new"),
+        F.count_if(in_old & in_new & ~same).cast("bigint").alias("changed"),
+        F.count_if(in_old & in_new & same).cast("bigint").alias("unchanged"),
+    )
+
+
+def store_drift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a default run over the raw lines would change each stored partition."""
+    new_rows = delivery_summary_with_key(read_table(spark, tables_dir, "deliveries"))
+    return partition_drift(new_rows, read_table(spark, tables_dir, "summary_store"))

@@ -226,3 +226,25 @@ def test_quarantine_writes_cleansed_lines_beside_rejected(spark, sf001, tmp_path
     expected = cleanse_deliveries(raw)
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
     assert spark.read.parquet(paths["rejected"]).count() == diagnostics.rejected_lines(raw).count()
+
+
+def test_store_drift_matches_direct_comparison(spark, sf0001):
+    from cargotally.plans import store_queries
+    from cargotally.plans.summary import delivery_summary_with_key
+
+    key = lambda r: (r["pais"], r["fecha_proceso"], r["transporte_id"], r["ruta_id"], r["material_id"], r["precio_unitario"])
+    units = lambda r: (r["unidades_rutina"], r["unidades_bonificacion"], r["total_unidades"])
+    stored = {key(r): r for r in read_table(spark, sf0001, "summary_store").collect()}
+    new = {key(r): r for r in delivery_summary_with_key(read_table(spark, sf0001, "deliveries")).collect()}
+    expected = {}
+    for k in set(stored) | set(new):
+        r = stored.get(k) or new.get(k)
+        e = expected.setdefault((r["fecha_folder"], r["pais"]), [0, 0, 0, 0, 0, 0])
+        e[0] += k in stored
+        e[1] += k in new
+        e[2] += k in stored and k not in new
+        e[3] += k in new and k not in stored
+        e[4] += k in stored and k in new and units(stored[k]) != units(new[k])
+        e[5] += k in stored and k in new and units(stored[k]) == units(new[k])
+    got = {(r["fecha_folder"], r["pais"]): list(r)[2:] for r in store_queries.store_drift_table(spark, sf0001).collect()}
+    assert got == expected
