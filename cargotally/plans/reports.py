@@ -156,5 +156,5 @@ def total_below_parts_violations(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def gate_outcome_with_negative_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gate's verdict on a run with factor -1: the first failing rule and its count."""
+    """The gate's outcome on a run with factor -1: the first failing rule and its count."""
     return first_failure(summary_of(spark, tables_dir, NEGATIVE_CASE_FACTOR))
