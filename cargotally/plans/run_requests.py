@@ -38,6 +38,10 @@ from cargotally.tables import read_table
 
 # Most runs joined to the lines in one pass; more are processed in several passes.
 MAX_RUNS_PER_PASS = 1000
+# Up to this many runs, lines are tested against each run directly (nested loop).
+MAX_RUNS_NESTED_LOOP = 64
+# Largest (run, month) table broadcast to the lines; a larger one is joined by shuffle.
+MAX_RUN_MONTHS_BROADCAST = 1_000_000
 
 
 def _str_array(values) -> Column:
@@ -105,7 +109,9 @@ def _survivors(lines: DataFrame, mode: str, keys: tuple[str, ...]) -> DataFrame:
     return deduplicate(lines, rules)
 
 
-def _summaries_for(lines: DataFrame, runs: DataFrame, configs: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
+def _summaries_for(
+    lines: DataFrame, runs: DataFrame, configs: list[tuple[str, tuple[str, ...]]], run_ids: list[int]
+) -> DataFrame:
     """Dedup comes before the range and country filters, so runs sharing a dedup
     configuration share its survivors: each configuration is deduplicated once (over all
     valid lines) and its survivors are then joined to the runs that use it."""
@@ -115,10 +121,30 @@ def _summaries_for(lines: DataFrame, runs: DataFrame, configs: list[tuple[str, t
     reach = F.col("fecha_proceso").between(F.col("start_date"), F.col("end_date")) & (
         F.col("country").isNull() | (F.col("pais") == F.col("country"))
     )
+    # With few runs, each line is tested against every run of its configuration (a
+    # broadcast nested-loop join: a handful of comparisons per line).  With many, runs
+    # are bucketed by the calendar months their range covers, so a line meets only the
+    # runs of its own month through an equi-join before the exact tests; a reversed
+    # range covers no month.
+    by_month = None
+    if len(run_ids) > MAX_RUNS_NESTED_LOOP:
+        months = F.when(
+            F.col("start_date") <= F.col("end_date"),
+            F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month")),
+        ).otherwise(F.array().cast("array<date>"))
+        by_month = params.withColumn("_month", F.explode(months))
+        small = by_month.count() <= MAX_RUN_MONTHS_BROADCAST
     tagged = None
     for mode, keys in configs:
-        users = params.where((F.col("mode") == mode) & (F.col("keys") == _str_array(keys)))
-        piece = _survivors(lines, mode, keys).join(F.broadcast(users), reach, "inner")
+        survivors = _survivors(lines, mode, keys)
+        config = (F.col("mode") == mode) & (F.col("keys") == _str_array(keys))
+        if by_month is None:
+            piece = survivors.join(F.broadcast(params.where(config)), reach, "inner")
+        else:
+            users = by_month.where(config)
+            users = F.broadcast(users) if small else users
+            dated = survivors.withColumn("_month", F.trunc("fecha_proceso", "month"))
+            piece = dated.join(users, "_month").where(reach).drop("_month")
         tagged = piece if tagged is None else tagged.unionByName(piece)
     kept = tagged.where(
         F.array_contains("routine", F.col("tipo_entrega")) | F.array_contains("bonus", F.col("tipo_entrega"))
@@ -154,22 +180,22 @@ def _summaries_for(lines: DataFrame, runs: DataFrame, configs: list[tuple[str, t
 def summaries_by_run(raw: DataFrame, params: DataFrame) -> DataFrame:
     """The summary rows of every accepted request, tagged with ``run_id``.
 
-    The accepted requests and their distinct dedup configurations are read first (tiny
-    actions on the parameter table), so the broadcast side has a proven bound; beyond
-    ``MAX_RUNS_PER_PASS`` runs, they are split into several passes whose results are
-    unioned.  Each configuration scans the lines once.
+    The accepted requests' ids and dedup configurations are read first (one small
+    action on the parameter table, whose rows are run requests, not data), so every
+    broadcast side has a proven bound; beyond ``MAX_RUNS_PER_PASS`` runs, they are
+    split into several passes whose results are unioned.  Each configuration scans the
+    lines once per pass.
     """
     runs = resolved_runs(params)
-    n = runs.count()
-    configs = sorted({(r["mode"], tuple(r["keys"])) for r in runs.select("mode", "keys").distinct().collect()})
+    heads = runs.select("run_id", "mode", "keys").collect()
+    configs = sorted({(r["mode"], tuple(r["keys"])) for r in heads})
+    run_ids = sorted(r["run_id"] for r in heads)
     lines = valid_lines(raw.select(*RAW_COLUMNS))
-    if n <= MAX_RUNS_PER_PASS:
-        return _summaries_for(lines, runs, configs)
-    passes = -(-n // MAX_RUNS_PER_PASS)
     out = None
-    for i in range(passes):
-        part = runs.where(F.pmod(F.xxhash64("run_id"), F.lit(passes)) == i)
-        piece = _summaries_for(lines, part, configs)
+    for start in range(0, max(len(run_ids), 1), MAX_RUNS_PER_PASS):
+        chunk = run_ids[start : start + MAX_RUNS_PER_PASS]
+        part = runs.where(F.col("run_id").isin(chunk)) if len(run_ids) > MAX_RUNS_PER_PASS else runs
+        piece = _summaries_for(lines, part, configs, chunk)
         out = piece if out is None else out.unionByName(piece)
     return out
 

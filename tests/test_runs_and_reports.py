@@ -248,3 +248,11 @@ def test_store_drift_matches_direct_comparison(spark, sf0001):
         e[5] += k in stored and k in new and units(stored[k]) == units(new[k])
     got = {(r["fecha_folder"], r["pais"]): list(r)[2:] for r in store_queries.store_drift_table(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_month_buckets_and_several_passes_give_the_same_summaries(spark, sf0001, monkeypatch):
+    expected = sorted(map(tuple, run_requests.summaries_by_run_table(spark, sf0001).collect()), key=repr)
+    monkeypatch.setattr(run_requests, "MAX_RUNS_NESTED_LOOP", 0)
+    monkeypatch.setattr(run_requests, "MAX_RUNS_PER_PASS", 10)
+    got = sorted(map(tuple, run_requests.summaries_by_run_table(spark, sf0001).collect()), key=repr)
+    assert got == expected
