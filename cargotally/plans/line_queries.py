@@ -37,6 +37,7 @@ from cargotally.plans.rules import DEFAULT_DEDUP_KEYS, REQUIRED_COLUMNS, SURVIVO
 from cargotally.plans.summary import DEFAULT_RULES, cleanse_deliveries, delivery_summary, summarize_deliveries
 from cargotally.functions.codes import UNIT_CODES
 from cargotally.schema import RAW_COLUMNS, SUMMARY_KEYS_RENAMED
+from cargotally.sources.store import distinct_partitions
 from cargotally.tables import read_table
 
 
@@ -160,8 +161,7 @@ def default_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partitions_of_default_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The (date folder, country) partitions a default run replaces."""
-    summary = default_summary(spark, tables_dir)
-    return add_partition_key(summary).select("fecha_folder", "pais").distinct()
+    return distinct_partitions(add_partition_key(default_summary(spark, tables_dir)))
 
 
 def stored_rows_bonus_flag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = Non
     return df.hint("rebalance", *keys)
 
 
+def distinct_partitions(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
+    """The partitions a write of ``df`` replaces: its distinct key tuples, as a DataFrame."""
+    return df.select(*keys).distinct()
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
