@@ -158,3 +158,17 @@ def total_below_parts_violations(spark: SparkSession, tables_dir: str) -> DataFr
 def gate_outcome_with_negative_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate's outcome on a run with factor -1: the first failing rule and its count."""
     return first_failure(summary_of(spark, tables_dir, NEGATIVE_CASE_FACTOR))
+
+
+def material_price_periods(summary: DataFrame) -> DataFrame:
+    """Per country, product and unit price: the first and last process date at that
+    price, the summary rows and the units, to audit price changes and stale prices."""
+    return summary.groupBy("pais", "material_id", "precio_unitario").agg(
+        F.min("fecha_proceso").alias("first_date"),
+        F.max("fecha_proceso").alias("last_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("total_unidades").alias("total_unidades"),
+    )
+
+
+material_price_periods_table = _report(material_price_periods)

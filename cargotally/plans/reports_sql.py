@@ -71,3 +71,8 @@ GATE_OUTCOME_WITH_NEGATIVE_FACTOR_SQL = NEGATIVE_FACTOR_SUMMARY_CTES + """, coun
   SELECT 3, 'total_covers_parts', count(*) FILTER (WHERE total_unidades < unidades_rutina + unidades_bonificacion) FROM summary
 )
 SELECT rule, violations FROM counts WHERE violations > 0 ORDER BY o LIMIT 1"""
+
+MATERIAL_PRICE_PERIODS_SQL = SUMMARY_CTES + """
+SELECT pais, material_id, precio_unitario, min(fecha_proceso) AS first_date, max(fecha_proceso) AS last_date,
+       count(*) AS rows, CAST(sum(total_unidades) AS BIGINT) AS total_unidades
+FROM summary GROUP BY pais, material_id, precio_unitario"""

@@ -57,3 +57,25 @@ FROM new FULL OUTER JOIN old ON new.fecha_folder = old.fecha_folder AND new.pais
 
 PLAIN_LAYOUT_LISTING_SQL = """
 SELECT fecha_folder || '/' || pais AS folder, count(*) AS rows FROM summary_store GROUP BY 1"""
+
+STORE_DRIFT_SQL = SUMMARY_CTES + """, new AS (
+  SELECT *, strftime(fecha_proceso, '%Y%m%d') AS fecha_folder FROM summary
+), j AS (
+  SELECT coalesce(s.fecha_folder, n.fecha_folder) AS fecha_folder, coalesce(s.pais, n.pais) AS pais,
+         s.pais IS NOT NULL AS in_old, n.pais IS NOT NULL AS in_new,
+         s.unidades_rutina IS NOT DISTINCT FROM n.unidades_rutina
+           AND s.unidades_bonificacion IS NOT DISTINCT FROM n.unidades_bonificacion
+           AND s.total_unidades IS NOT DISTINCT FROM n.total_unidades AS same
+  FROM summary_store s FULL OUTER JOIN new n
+    ON s.pais = n.pais AND s.fecha_proceso = n.fecha_proceso AND s.transporte_id = n.transporte_id
+   AND s.ruta_id = n.ruta_id AND s.material_id = n.material_id
+   AND s.precio_unitario IS NOT DISTINCT FROM n.precio_unitario
+)
+SELECT fecha_folder, pais,
+       count(*) FILTER (WHERE in_old) AS rows_stored,
+       count(*) FILTER (WHERE in_new) AS rows_new,
+       count(*) FILTER (WHERE in_old AND NOT in_new) AS only_stored,
+       count(*) FILTER (WHERE in_new AND NOT in_old) AS only_new,
+       count(*) FILTER (WHERE in_old AND in_new AND NOT same) AS changed,
+       count(*) FILTER (WHERE in_old AND in_new AND same) AS unchanged
+FROM j GROUP BY fecha_folder, pais"""
