@@ -15,6 +15,7 @@ rows (older dates) are recomputed like any other.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +52,18 @@ def merge_files(
 ) -> None:
     """Merge the lines of ``file_ids`` into the cleansed table (and the summary store)."""
     new_lines = lines.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
-    fresh = valid_lines(parse_csv_lines(new_lines), rules).select(*RAW_COLUMNS)
-    touched = fresh.select(*CLEANSED_KEYS).distinct()
-    stored = read_cleansed(spark, cleansed_path).join(touched, list(CLEANSED_KEYS), "left_semi")
-    merged = dedup_by_keys(
-        stored.unionByName(fresh), rules.dedup_keys, SURVIVOR_PRIORITY, {"unidad": rules.valid_units}
-    )
-    # Materialise before replacing the partitions it was read from.
-    merged = merged.checkpoint(eager=True)
+    # The batch's valid lines feed both the touched-partition list and the merge.
+    fresh = valid_lines(parse_csv_lines(new_lines), rules).select(*RAW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = fresh.select(*CLEANSED_KEYS).distinct()
+        stored = read_cleansed(spark, cleansed_path).join(touched, list(CLEANSED_KEYS), "left_semi")
+        merged = dedup_by_keys(
+            stored.unionByName(fresh), rules.dedup_keys, SURVIVOR_PRIORITY, {"unidad": rules.valid_units}
+        )
+        # Materialise before replacing the partitions it was read from.
+        merged = merged.checkpoint(eager=True)
+    finally:
+        fresh.unpersist()
     write_partitions(merged, cleansed_path, CLEANSED_KEYS, merged.count())
     if store_path is None:
         return
