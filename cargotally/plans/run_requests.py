@@ -250,7 +250,7 @@ def apply_runs_in_order(
             summaries.select("run_id", *PARTITION_KEYS)
             .distinct()
             .join(applied, "run_id", "left_semi")
-            .join(F.broadcast(order), "run_id")
+            .join(order, "run_id")
         )
         winners = touched.groupBy(*PARTITION_KEYS).agg(F.max_by("run_id", "_order").alias("run_id"))
         final_rows = summaries.join(winners, ["run_id", *PARTITION_KEYS], "left_semi").select(*STORE_COLUMNS)
