@@ -256,3 +256,12 @@ def test_month_buckets_and_several_passes_give_the_same_summaries(spark, sf0001,
     monkeypatch.setattr(run_requests, "MAX_RUNS_PER_PASS", 10)
     got = sorted(map(tuple, run_requests.summaries_by_run_table(spark, sf0001).collect()), key=repr)
     assert got == expected
+
+
+def test_single_pass_funnel_equals_stage_by_stage(spark, sf001):
+    raw = read_table(spark, sf001, "deliveries")
+    one = sorted(map(tuple, diagnostics.cleansing_funnel(raw).collect()))
+    staged = sorted(map(tuple, diagnostics._cleansing_funnel_by_stage(raw, DeliveryRules()).collect()))
+    assert one == staged
+    plan = diagnostics.cleansing_funnel(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
