@@ -110,46 +110,38 @@ def landing_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resend_check(log: DataFrame, lines: DataFrame) -> DataFrame:
     """For each resent file: its line count, its original's, and whether both hold the
-    same (line number, text) pairs."""
+    same (line number, text) pairs.
+
+    The lines are read once: each line is tagged with every resend pair it belongs to,
+    as the resent side or the original side (a small mapping joined to the lines); a
+    (line number, text) pair present on one side only makes the contents differ.
+    """
     pairs = logged_files(log).where(F.col("resend_of").isNotNull()).select(
         "file_id", F.col("resend_of").alias("original_file_id")
     )
-    distinct_lines = lines.select("file_id", "line_no", "line").distinct()
-    counts = line_counts(lines)
-    resent = distinct_lines.join(pairs, "file_id")
-    original = distinct_lines.select(
-        F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_orig_line")
+    sides = pairs.select(
+        F.col("file_id").alias("_member"), "file_id", "original_file_id", F.lit(True).alias("_resent")
+    ).unionByName(
+        pairs.select(
+            F.col("original_file_id").alias("_member"), "file_id", "original_file_id", F.lit(False).alias("_resent")
+        )
     )
-    matched = (
-        resent.join(original, ["original_file_id", "line_no"])
-        .where(F.col("line") == F.col("_orig_line"))
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("_matched"))
+    tagged = lines.select(F.col("file_id").alias("_member"), "line_no", "line").join(sides, "_member")
+    per_pair_line = tagged.groupBy("file_id", "original_file_id", "line_no", "line").agg(
+        F.count_if(F.col("_resent")).alias("_a"), F.count_if(~F.col("_resent")).alias("_b")
     )
-    distinct_counts = distinct_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("_pairs"))
-    out = (
-        pairs.join(counts, "file_id", "left")
-        .join(
-            counts.select(F.col("file_id").alias("original_file_id"), F.col("lines").alias("original_lines")),
-            "original_file_id",
-            "left",
-        )
-        .join(distinct_counts, "file_id", "left")
-        .join(
-            distinct_counts.select(F.col("file_id").alias("original_file_id"), F.col("_pairs").alias("_orig_pairs")),
-            "original_file_id",
-            "left",
-        )
-        .join(matched, "file_id", "left")
+    per_pair = per_pair_line.groupBy("file_id", "original_file_id").agg(
+        F.sum("_a").alias("lines"),
+        F.sum("_b").alias("original_lines"),
+        F.count_if((F.col("_a") == 0) | (F.col("_b") == 0)).alias("_one_sided"),
     )
     zero = F.lit(0).cast("bigint")
-    n, m, o = (F.coalesce(F.col(c), zero) for c in ("_pairs", "_matched", "_orig_pairs"))
-    return out.select(
+    return pairs.join(per_pair, ["file_id", "original_file_id"], "left").select(
         "file_id",
         "original_file_id",
-        F.coalesce("lines", zero).alias("lines"),
-        F.coalesce("original_lines", zero).alias("original_lines"),
-        ((n == o) & (m == n)).alias("same_content"),
+        F.coalesce(F.col("lines").cast("bigint"), zero).alias("lines"),
+        F.coalesce(F.col("original_lines").cast("bigint"), zero).alias("original_lines"),
+        (F.coalesce(F.col("_one_sided"), zero) == 0).alias("same_content"),
     )
 
 

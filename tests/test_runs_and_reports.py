@@ -265,3 +265,13 @@ def test_single_pass_funnel_equals_stage_by_stage(spark, sf001):
     assert one == staged
     plan = diagnostics.cleansing_funnel(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_resend_check_with_resends_matches_reference_sql(spark):
+    from cargotally.plans.file_queries_sql import RESEND_CHECK_SQL
+    from tests.conftest import assert_same_rows
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = file_queries.resend_check_table(spark, tables)
+    assert df.count() > 0
+    assert_same_rows(df, tables, RESEND_CHECK_SQL)
