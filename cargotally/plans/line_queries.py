@@ -7,7 +7,6 @@ lazy ``DataFrame``; the operator it exercises is applied to the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cargotally.functions.units import unit_factors
 from cargotally.operators.aggregate import sum_by_category, sum_total
