@@ -199,3 +199,17 @@ def test_raw_schema_is_fixed():
 def test_summary_keeps_null_price_as_its_own_group(spark, golden_file):
     out = delivery_summary(read_delivery_csv(spark, golden_file))
     assert out.where(F.col("precio_unitario").isNull()).count() == 1
+
+
+def test_csv_folder_skips_every_files_header(spark, tmp_path):
+    # Made-up landed files: one with English names behind a byte-order mark and CRLF ends.
+    (tmp_path / "a.csv").write_text("pais,fecha_proceso,transporte,ruta,tipo_entrega,material,precio,cantidad,unidad\nGT,20250101,1,10,ZPRE,AA000001,2.50,2,CS\n")
+    (tmp_path / "b.csv").write_bytes(
+        "﻿country,process_date,transport,route,delivery_type,product,unit_price,quantity,uom\r\n"
+        "SV,20250102,2,20,Z04,BB000002,1.00,3,ST\r\n".encode("utf-8")
+    )
+    rows = sorted(map(tuple, read_delivery_csv(spark, str(tmp_path)).collect()))
+    assert rows == [
+        ("GT", "20250101", 1, 10, "ZPRE", "AA000001", Decimal("2.50"), 2, "CS"),
+        ("SV", "20250102", 2, 20, "Z04", "BB000002", Decimal("1.00"), 3, "ST"),
+    ]
