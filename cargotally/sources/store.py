@@ -113,7 +113,10 @@ def read_plain_layout(
 
 def plain_layout_folders(spark: SparkSession, path: str) -> DataFrame:
     """One row per leaf folder of a two-level plain layout: ``folder`` and its ``rows``."""
-    files = read_plain_layout(spark, path).select(F.col("_metadata.file_path").alias("p"))
+    # File paths come back as URIs: decode %XX once (keeping a literal '+') to get the
+    # folder names as they are on storage.
+    uri = F.col("_metadata.file_path")
+    files = read_plain_layout(spark, path).select(F.url_decode(F.regexp_replace(uri, r"\+", "%2B")).alias("p"))
     folder = F.concat_ws(
         "/",
         F.regexp_extract("p", r"([^/]+)/([^/]+)/[^/]+$", 1),

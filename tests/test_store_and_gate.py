@@ -160,3 +160,13 @@ def test_publish_writes_nothing_when_the_gate_fails(spark, tmp_path, golden):
         publish(bad, store)
     assert err.value.rule == "total_covers_parts"
     assert not os.path.exists(store)
+
+
+def test_plain_layout_listing_decodes_folder_names(spark, tmp_path, golden):
+    # Made-up country values with a space, an accent and a plus sign.
+    odd = golden.limit(1).withColumn("pais", F.lit("El Salvador + Occidente ñ"))
+    store = str(tmp_path / "plain-odd")
+    run_delivery_job(odd, store, DeliveryRules(country="El Salvador + Occidente ñ"), layout="plain")
+    folders = [r["folder"] for r in plain_layout_folders(spark, store).collect()]
+    assert folders == ["20250101/El Salvador + Occidente ñ"]
+    assert os.listdir(os.path.join(store, "20250101")) == ["El Salvador + Occidente ñ"]
