@@ -47,6 +47,12 @@ def bound(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def characters_in(text: Column, pattern: str) -> Column:
+    """How many characters of a text lie in matches of a Java pattern."""
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+
+
 def size_in_words(text: Column) -> Column:
     """Number of words of a text (NULL: 0)."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    words_as_letters = F.regexp_replace(F.coalesce(text, F.lit("")), WORD_PATTERN, "x")
+    return F.length(F.regexp_replace(words_as_letters, SPACE_CLASS + "+", "")).cast("long")
