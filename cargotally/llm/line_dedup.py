@@ -17,6 +17,8 @@ from cargotally.llm.components import component_roots
 MAX_EDITS = 2
 #: Shorter lines (in characters) are left alone: they recur by chance.
 MIN_CHARS = 40
+#: Letters whose numbers in a line are compared before the lines are.
+COUNTED = "aeinorst"
 
 
 def within_edits(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
@@ -84,13 +86,34 @@ def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: Column) -> Column:
+    """The numbers of the counted letters in a line, each modulo 256, in one long."""
+    counts = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        number = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
+        counts = counts.bitwiseOR(F.shiftleft((number % 256).cast("long"), 8 * i))
+    return counts
+
+
+def counts_within(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether ``max_edits`` can lie between lines with these letter counts: an edit changes
+    them by two at most."""
+    total = F.lit(0).cast("long")
+    for i in range(len(COUNTED)):
+        part = lambda x, i=i: F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
+        apart = F.abs(part(a) - part(b))
+        total = total + F.least(apart, 256 - apart)
+    return total <= 2 * max_edits
+
+
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(line_id, other_id)`` for all pairs of different lines within ``max_edits``; ``lines``
     has distinct ``line_id`` and ``line``."""
     line = F.col("line")
-    indexed = lines.select(F.explode(index_keys(line, max_edits)).alias("key"), F.col("line_id").alias("other_id"), F.length("line").alias("other_length"))
-    probes = lines.select(F.explode(probe_keys(line, max_edits)).alias("key"), "line_id", F.length("line").alias("length"))
-    met = probes.join(indexed, "key").where("length > other_length or line_id > other_id")
+    indexed = lines.select(F.explode(index_keys(line, max_edits)).alias("key"), F.col("line_id").alias("other_id"), F.length("line").alias("other_length"), letter_counts(line).alias("other_letters"))
+    probes = lines.select(F.explode(probe_keys(line, max_edits)).alias("key"), "line_id", F.length("line").alias("length"), letter_counts(line).alias("letters"))
+    near = F.expr("length > other_length or line_id > other_id") & counts_within(F.col("letters"), F.col("other_letters"), max_edits)
+    met = probes.join(indexed, "key").where(near)
     pairs = met.select("line_id", "other_id").distinct()
     texts = pairs.join(lines.select("line_id", "line"), "line_id").join(lines.select(F.col("line_id").alias("other_id"), line.alias("other")), "other_id")
     return texts.where(within_edits(F.col("line"), F.col("other"), max_edits)).select("line_id", "other_id")
