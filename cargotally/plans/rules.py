@@ -57,6 +57,9 @@ class DeliveryRules:
         bonus_types: Iterable[str] | None = None,
         dedup_keys: Iterable[str] | None = None,
         drop_duplicates: bool | None = None,
+        required_columns: Iterable[str] | None = None,
+        valid_units: Iterable[str] | None = None,
+        base_unit: str | None = None,
     ) -> "DeliveryRules":
         """Apply defaults to missing values and reject malformed ones with ``ValueError``.
 
@@ -66,9 +69,10 @@ class DeliveryRules:
         start = DEFAULT_START if start_date is None else parse_bound(start_date)
         end = DEFAULT_END if end_date is None else parse_bound(end_date)
         keys = DEFAULT_DEDUP_KEYS if dedup_keys is None else tuple(dedup_keys)
-        bad = [k for k in keys if k not in RAW_COLUMNS]
+        required = REQUIRED_COLUMNS if required_columns is None else tuple(required_columns)
+        bad = [k for k in (*keys, *required) if k not in RAW_COLUMNS]
         if bad:
-            raise ValueError(f"unknown dedup key(s): {bad}")
+            raise ValueError(f"unknown column(s): {bad}")
         return cls(
             start_date=start,
             end_date=end,
@@ -78,6 +82,9 @@ class DeliveryRules:
             bonus_types=BONUS_TYPES if bonus_types is None else tuple(bonus_types),
             drop_duplicates=True if drop_duplicates is None else bool(drop_duplicates),
             dedup_keys=keys,
+            required_columns=required,
+            valid_units=UNIT_CODES if valid_units is None else tuple(valid_units),
+            base_unit=BASE_UNIT if base_unit is None else base_unit,
         )
 
     @property
@@ -87,7 +94,8 @@ class DeliveryRules:
 
     @property
     def unit_factors(self) -> dict[str, int]:
-        return {"CS": self.cs_to_st_factor, self.base_unit: 1}
+        """Single units per unit code; ``base_unit`` only labels the result."""
+        return {"CS": self.cs_to_st_factor, "ST": 1}
 
     def with_range(self, start: str | _dt.date, end: str | _dt.date) -> "DeliveryRules":
         return _replace(self, start_date=parse_bound(start), end_date=parse_bound(end))

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotally.schema import PARTITION_KEYS, STORE_COLUMNS, STORE_SCHEMA
@@ -32,6 +32,29 @@ from cargotally.sources.workspace import new_work_dir
 SMALL_WRITE_ROWS = 5_000_000
 
 
+# Marks a key value that cannot name a folder as it is.
+MARK = "~"
+
+
+def as_folder(value: Column) -> Column:
+    """A text key as a folder name: blank text, NULL and a first ``_``, ``.`` or mark, which
+    Spark would take for NULL or skip, stand behind the mark."""
+    marked = F.when(value.isNull(), f"{MARK}null").when(value.rlike(r"^$|^[_.~]"), F.concat(F.lit(MARK), value))
+    return marked.otherwise(value)
+
+
+def with_marked_keys(df: DataFrame) -> DataFrame:
+    """The text partition keys of ``df`` as folder names; ``read_store`` takes the marks off.
+    NULL stays NULL, which Spark's own layout keeps."""
+    texts = [k for k in PARTITION_KEYS if k in df.columns and df.schema[k].dataType.simpleString() == "string"]
+    return df.withColumns({k: F.when(F.col(k).isNotNull(), as_folder(F.col(k))) for k in texts})
+
+
+def _without_marks(df: DataFrame) -> DataFrame:
+    texts = [k for k in PARTITION_KEYS if k in df.columns and df.schema[k].dataType.simpleString() == "string"]
+    return df.withColumns({k: F.regexp_replace(k, f"^{MARK}", "") for k in texts})
+
+
 def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """Cluster rows by the partition keys before a partitioned write (see module notes)."""
     if rows is not None and rows <= SMALL_WRITE_ROWS:
@@ -66,7 +89,7 @@ def write_partitions(
     number of rows in ``df``.
     """
     (
-        arrange_for_write(df, keys, rows)
+        arrange_for_write(with_marked_keys(df), keys, rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -78,7 +101,7 @@ def write_partitions_whole(
     df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
 ) -> None:
     """Create a new partitioned table at ``path`` holding exactly ``df``."""
-    arrange_for_write(df, keys, rows).write.mode("errorifexists").partitionBy(*keys).parquet(path)
+    arrange_for_write(with_marked_keys(df), keys, rows).write.mode("errorifexists").partitionBy(*keys).parquet(path)
 
 
 def read_store(
@@ -94,7 +117,7 @@ def read_store(
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
+    return _without_marks(spark.read.schema(schema).option("basePath", path).parquet(path)).select(*columns)
 
 
 def read_plain_layout(
@@ -113,16 +136,9 @@ def read_plain_layout(
 
 def plain_layout_folders(spark: SparkSession, path: str) -> DataFrame:
     """One row per leaf folder of a two-level plain layout: ``folder`` and its ``rows``."""
-    # File paths come back as URIs: decode %XX once (keeping a literal '+') to get the
-    # folder names as they are on storage.
-    uri = F.col("_metadata.file_path")
-    files = read_plain_layout(spark, path).select(F.url_decode(F.regexp_replace(uri, r"\+", "%2B")).alias("p"))
-    folder = F.concat_ws(
-        "/",
-        F.regexp_extract("p", r"([^/]+)/([^/]+)/[^/]+$", 1),
-        F.regexp_extract("p", r"([^/]+)/([^/]+)/[^/]+$", 2),
-    )
-    return files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("rows"))
+    # The data files keep the keys, so odd values are listed as they are.
+    folder = F.concat_ws("/", *PARTITION_KEYS)
+    return read_plain_layout(spark, path).groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def write_plain_layout(
@@ -141,7 +157,7 @@ def write_plain_layout(
     staging = f"{work}/staging"
     aside = f"{work}/replaced"
     copies = [f"_key{i}" for i in range(len(keys))]
-    staged = df.withColumns({c: F.col(k) for c, k in zip(copies, keys)})
+    staged = df.withColumns({c: as_folder(F.col(k).cast("string")) for c, k in zip(copies, keys)})
     arrange_for_write(staged, copies, rows).write.partitionBy(*copies).parquet(staging)
 
     fs, _, jvm = _jvm_fs(spark, staging)
