@@ -18,7 +18,7 @@ MAX_EDITS = 2
 #: Shorter lines (in characters) are left alone: they recur by chance.
 MIN_CHARS = 40
 #: Letters whose numbers in a line are compared before the lines are.
-COUNTED = "aeinorst"
+COUNTED = "abcdefghijklmnopqrstuvwxyz"
 
 
 def within_edits(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
@@ -87,33 +87,42 @@ def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """The numbers of the counted letters in a line, each modulo 256, in one long."""
-    counts = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
-        number = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
-        counts = counts.bitwiseOR(F.shiftleft((number % 256).cast("long"), 8 * i))
-    return counts
+    """How often each counted letter is in a line, modulo 16, packed into two longs."""
+
+    def packed(letters: str) -> Column:
+        counts = F.lit(0).cast("long")
+        for i, letter in enumerate(letters):
+            number = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+            counts = counts.bitwiseOR(F.shiftleft((number % 16).cast("long"), 4 * i))
+        return counts
+
+    return F.struct(packed(COUNTED[:13]).alias("low"), packed(COUNTED[13:]).alias("high"))
 
 
 def counts_within(a: Column, b: Column, max_edits: int) -> Column:
     """Whether ``max_edits`` can lie between lines with these letter counts: an edit changes
     them by two at most."""
     total = F.lit(0).cast("long")
-    for i in range(len(COUNTED)):
-        part = lambda x, i=i: F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
-        apart = F.abs(part(a) - part(b))
-        total = total + F.least(apart, 256 - apart)
+    for half in ("low", "high"):
+        for i in range(13):
+            part = lambda x, i=i, half=half: F.shiftright(x[half], 4 * i).bitwiseAND(F.lit(15))
+            apart = F.abs(part(a) - part(b))
+            total = total + F.least(apart, 16 - apart)
     return total <= 2 * max_edits
 
 
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(line_id, other_id)`` for all pairs of different lines within ``max_edits``; ``lines``
-    has distinct ``line_id`` and ``line``."""
+    has distinct ``line_id`` and ``line``, and the ``letter_counts`` of each as ``letters``."""
     line = F.col("line")
-    indexed = lines.select(F.explode(index_keys(line, max_edits)).alias("key"), F.col("line_id").alias("other_id"), F.length("line").alias("other_length"), letter_counts(line).alias("other_letters"))
-    probes = lines.select(F.explode(probe_keys(line, max_edits)).alias("key"), "line_id", F.length("line").alias("length"), letter_counts(line).alias("letters"))
+
+    def entries(keys: Column) -> DataFrame:
+        facts = lines.select("line_id", F.length(line).alias("length"), "letters", keys.alias("keys"))
+        return facts.select(F.explode("keys").alias("key"), "line_id", "length", "letters")
+
+    indexed = entries(index_keys(line, max_edits)).toDF("key", "other_id", "other_length", "other_letters")
     near = F.expr("length > other_length or line_id > other_id") & counts_within(F.col("letters"), F.col("other_letters"), max_edits)
-    met = probes.join(indexed, "key").where(near)
+    met = entries(probe_keys(line, max_edits)).join(indexed, "key").where(near)
     pairs = met.select("line_id", "other_id").distinct()
     texts = pairs.join(lines.select("line_id", "line"), "line_id").join(lines.select(F.col("line_id").alias("other_id"), line.alias("other")), "other_id")
     return texts.where(within_edits(F.col("line"), F.col("other"), max_edits)).select("line_id", "other_id")
@@ -129,7 +138,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     split = docs.select(docs["doc_id"], row_hash(docs).alias("row_hash"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     lines = split.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "at")
-    distinct = stored(lines.groupBy("line_id").agg(F.first("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("times")), "distinct-lines")
+    distinct = stored(lines.groupBy("line_id").agg(F.first("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("times")).withColumn("letters", letter_counts(F.col("line"))), "distinct-lines")
     roots = component_roots(similar_lines(distinct, max_edits)).toDF("line_id", "root")
     classes = distinct.select("line_id", "first", "times").join(roots, "line_id", "left").withColumn("root", F.coalesce("root", "line_id"))
     classes = stored(classes, "line-classes")

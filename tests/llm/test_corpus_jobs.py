@@ -159,7 +159,9 @@ def test_similar_lines_equal_brute_force(spark):
         at = draw.randrange(len(line))
         lines |= {line, line[:at] + line[at + 1 :], line[:at] + "ab" + line[at:], line[:at] + "e" + line[at + 1 :]}
     lines = sorted(lines)
-    got = {tuple(sorted(r)) for r in line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")).collect()}
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    pairs = line_dedup.similar_lines(table.withColumn("letters", line_dedup.letter_counts(table["line"])))
+    got = {tuple(sorted(r)) for r in pairs.collect()}
     assert got == {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and edits(a, b) <= 2}
 
 
