@@ -1,16 +1,20 @@
 """Ingesting landed CSV files as a stream into the cleansed table and the summary store.
 
 The landing log is the stream; each micro-batch names newly landed production files.
-Their lines are read from the landed-lines table under the fixed schema, checked
-row by row, and merged into the cleansed table: for every (date, country) partition the
-batch touches, the stored rows and the new rows are deduplicated together and the
-partition is replaced.  The survivor of a key is a minimum, so merging is associative,
-commutative and idempotent: any batch sizes or arrival order give the same table as
-cleansing everything at once, and a batch replayed after a crash changes nothing.
-
-With a summary store, the touched partitions are then re-summarized from the merged
-rows, checked against the three invariants, and replaced; partitions reached by late
-rows (older dates) are recomputed like any other.
+Their lines are read from the landed-lines table under the fixed schema, checked row by
+row, and written to a folder of the batch's own, which no other batch changes.  Every
+(date, country) partition that the batch touches is then rebuilt from the folders of all
+batches and replaced in the cleansed table.
+
+The folders, not the table being replaced, are what a rebuild reads.  So a run may stop at
+any moment, also between the removal of an old partition and the arrival of the new one:
+the batch is replayed and rebuilds the same partitions.  The survivor of a key is a
+minimum, so any batch sizes or arrival order give the same table as cleansing everything
+at once.
+
+With a summary store, the touched partitions are also summarized from the rebuilt rows,
+checked against the three invariants, and replaced; partitions reached by late rows
+(older dates) are recomputed like any other.
 """
 
 from __future__ import annotations
@@ -19,15 +23,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotally.operators.quality import enforce_quality_gate
 from cargotally.operators.transform import add_partition_key
+from cargotally.plans.job import publish
 from cargotally.plans.rules import SURVIVOR_PRIORITY, DeliveryRules
 from cargotally.plans.summary import DEFAULT_RULES, summarize_deliveries, valid_lines
 from cargotally.operators.cleanse import dedup_by_keys
-from cargotally.schema import FILE_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STORE_COLUMNS
+from cargotally.schema import FILE_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store, write_partitions
-from cargotally.sources.workspace import checkpoint_root, new_work_dir
+from cargotally.sources.workspace import new_work_dir
 from cargotally.tables import read_table
 from pyspark.sql import types as T
 
@@ -42,35 +46,55 @@ def read_cleansed(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path, CLEANSED_SCHEMA, RAW_COLUMNS)
 
 
+def lines_of_files(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """The landed lines of some files.  The range of their ids limits what is scanned."""
+    low, high = file_ids.agg(F.min("file_id"), F.max("file_id")).first()
+    in_range = lines.where(F.col("file_id").between(F.lit(low), F.lit(high)))
+    return in_range.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
+
+
+def accepted_lines(spark: SparkSession, accepted_path: str, batch_id: int | None = None) -> DataFrame:
+    """Valid lines of one batch, or of all batches, stored by date."""
+    folder = "*" if batch_id is None else batch_id
+    return spark.read.schema(CLEANSED_SCHEMA).option("basePath", accepted_path).parquet(f"{accepted_path}/batch={folder}")
+
+
 def merge_files(
     spark: SparkSession,
     file_ids: DataFrame,
+    batch_id: int,
     lines: DataFrame,
+    accepted_path: str,
     cleansed_path: str,
     store_path: str | None = None,
     rules: DeliveryRules = DEFAULT_RULES,
 ) -> None:
-    """Merge the lines of ``file_ids`` into the cleansed table (and the summary store)."""
-    new_lines = lines.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
-    # The batch's valid lines feed both the touched-partition list and the merge.
-    fresh = valid_lines(parse_csv_lines(new_lines), rules).select(*RAW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    """Merge the lines of ``file_ids`` into the cleansed table (and the summary store).
+
+    Calling it again with the same batch has the same result, whatever an interrupted call
+    left behind.
+    """
+    fresh = valid_lines(parse_csv_lines(lines_of_files(lines, file_ids)), rules).select(*RAW_COLUMNS)
+    by_date = fresh.hint("rebalance", "fecha_proceso").write.mode("overwrite").partitionBy("fecha_proceso")
+    by_date.parquet(f"{accepted_path}/batch={batch_id}")
+
+    touched = accepted_lines(spark, accepted_path, batch_id).select(*CLEANSED_KEYS).distinct()
+    first, last = touched.agg(F.min("fecha_proceso"), F.max("fecha_proceso")).first()
+    if first is None:
+        return
+    in_range = accepted_lines(spark, accepted_path).where(F.col("fecha_proceso").between(F.lit(first), F.lit(last)))
+    rebuilt = dedup_by_keys(
+        in_range.select(*RAW_COLUMNS).join(touched, list(CLEANSED_KEYS), "left_semi"),
+        rules.dedup_keys,
+        SURVIVOR_PRIORITY,
+        {"unidad": rules.valid_units},
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = fresh.select(*CLEANSED_KEYS).distinct()
-        stored = read_cleansed(spark, cleansed_path).join(touched, list(CLEANSED_KEYS), "left_semi")
-        merged = dedup_by_keys(
-            stored.unionByName(fresh), rules.dedup_keys, SURVIVOR_PRIORITY, {"unidad": rules.valid_units}
-        )
-        # Materialise before replacing the partitions it was read from.
-        merged = merged.checkpoint(eager=True)
+        write_partitions(rebuilt, cleansed_path, CLEANSED_KEYS)
+        if store_path is not None:
+            publish(add_partition_key(summarize_deliveries(rebuilt, rules)), store_path)
     finally:
-        fresh.unpersist()
-    write_partitions(merged, cleansed_path, CLEANSED_KEYS, merged.count())
-    if store_path is None:
-        return
-    summary = add_partition_key(summarize_deliveries(merged, rules)).select(*STORE_COLUMNS)
-    summary = summary.checkpoint(eager=True)
-    checked = enforce_quality_gate(summary)
-    write_partitions(summary, store_path, rows=checked["rows"])
+        rebuilt.unpersist()
 
 
 def run_ingest(
@@ -86,9 +110,10 @@ def run_ingest(
     """Stream every landing-log file available now through :func:`merge_files`, then stop.
 
     Progress lives in ``checkpoint_path``: a rerun reads only log files not yet
-    committed, and a batch interrupted mid-way is replayed, harmlessly.
+    committed, and a batch interrupted mid-way is replayed, harmlessly.  The accepted lines
+    of each batch are kept there too, as they are numbered like the batches: with a new
+    checkpoint, the log is read from its start and the tables are rebuilt from it.
     """
-    checkpoint_root(spark)
     reader = spark.readStream.schema(FILE_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -97,7 +122,7 @@ def run_ingest(
     landed = reader.parquet(log_path).where(F.col("env") == "prod").select("file_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_files(spark, batch, lines, cleansed_path, store_path)
+        merge_files(spark, batch, batch_id, lines, f"{checkpoint_path}/accepted", cleansed_path, store_path)
 
     query = (
         landed.writeStream.foreachBatch(merge)

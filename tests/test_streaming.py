@@ -18,7 +18,7 @@ from cargotally.plans.summary import cleanse_deliveries, delivery_summary_with_k
 from cargotally.schema import STORE_COLUMNS
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store
-from cargotally.streaming.ingest import read_cleansed, run_ingest
+from cargotally.streaming.ingest import accepted_lines, merge_files, read_cleansed, run_ingest
 from cargotally.streaming.landing import run_landing_monitor
 from cargotally.tables import read_table
 from tests.conftest import duck_rows, multiset
@@ -78,6 +78,27 @@ def test_streamed_summary_equals_batch_summary(spark, staged):
     assert sorted_rows(read_store(spark, f"{root}/store-b")) == sorted_rows(expected)
 
 
+def test_replayed_batch_restores_partitions_lost_in_a_stopped_replacement(spark, staged, tmp_path):
+    root, tables = staged
+    lines = read_table(spark, tables, "delivery_files")
+    files = [r.file_id for r in production_lines(spark, tables).select("file_id").distinct().orderBy("file_id").collect()]
+    halves = [spark.createDataFrame([(i,) for i in part], "file_id long") for part in (files[::2], files[1::2])]
+    accepted, cleansed, store = (str(tmp_path / name) for name in ("accepted", "cleansed", "store"))
+    for batch_id, half in enumerate(halves):
+        merge_files(spark, half, batch_id, lines, accepted, cleansed, store)
+    # The stop: old partitions are gone from both tables, the new ones have not arrived.
+    os.rename(cleansed, f"{cleansed}-gone")
+    os.rename(store, f"{store}-gone")
+    merge_files(spark, halves[1], 1, lines, accepted, cleansed, store)
+    touched = accepted_lines(spark, accepted, 1).select("fecha_proceso", "pais").distinct()
+    expected = cleanse_deliveries(parse_csv_lines(production_lines(spark, tables)))
+    expected = expected.join(touched, ["fecha_proceso", "pais"], "left_semi").select(*expected.columns)
+    assert sorted_rows(read_cleansed(spark, cleansed)) == sorted_rows(expected)
+    summary = delivery_summary_with_key(parse_csv_lines(production_lines(spark, tables))).select(*STORE_COLUMNS)
+    summary = summary.join(touched, ["fecha_proceso", "pais"], "left_semi").select(*STORE_COLUMNS)
+    assert sorted_rows(read_store(spark, store)) == sorted_rows(summary)
+
+
 def test_landing_monitor_resumes_without_recounting(spark, staged):
     root, tables = staged
     log_dir, out, ckpt = f"{root}/log-c", f"{root}/hourly", f"{root}/ckpt-c"
