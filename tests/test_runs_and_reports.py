@@ -14,7 +14,7 @@ from cargotally.plans import diagnostics, file_queries, reports, run_requests
 from cargotally.plans.job import run_delivery_job
 from cargotally.plans.rules import DeliveryRules
 from cargotally.plans.summary import cleanse_deliveries, delivery_summary
-from cargotally.schema import SUMMARY_COLUMNS
+from cargotally.schema import RAW_SCHEMA, SUMMARY_COLUMNS
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store, write_partitions_whole
 from cargotally.tables import read_table
@@ -275,3 +275,11 @@ def test_resend_check_with_resends_matches_reference_sql(spark):
     df = file_queries.resend_check_table(spark, tables)
     assert df.count() > 0
     assert_same_rows(df, tables, RESEND_CHECK_SQL)
+
+
+def test_a_line_repeated_very_often_is_quarantined_once_per_copy(spark):
+    line = ("GT", "20250105", 1, 1, "ZPRE", "AB123456", None, 5, "ST")
+    bad = line[:-1] + ("KG",)
+    raw = spark.createDataFrame([line, bad], RAW_SCHEMA).crossJoin(spark.range(1_000_003)).drop("id")
+    got = {r["reason"]: r["count"] for r in diagnostics.rejected_lines(raw).groupBy("reason").count().collect()}
+    assert sum(got.values()) == 2_000_005 and got["bad_unit"] == 1_000_003 and got["duplicate"] == 1_000_002
