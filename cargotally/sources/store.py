@@ -9,13 +9,9 @@ Two layouts are supported:
   ``key=value`` names and then moved into place one folder per partition.  The data
   files keep every column, so the plain layout reads back without partition inference.
 
-Before writing, rows are arranged by the partition keys so each partition is written
-by few tasks (few files).  A large or unknown input is *rebalanced*: adaptive execution
-sizes the tasks by bytes and splits an oversized (date, country) partition.  When the
-caller knows the input is small (``rows`` at most ``SMALL_WRITE_ROWS``), adaptive
-execution would merge everything into one task that then opens every partition file in
-turn; instead the rows are hash-partitioned by the keys over the default parallelism,
-so the per-file cost is shared by all cores.  No single partition can be large then.
+Before writing, rows are *rebalanced* by the partition keys, so each partition is written
+by few tasks (few files); adaptive execution sizes the tasks by bytes and splits an
+oversized (date, country) partition.
 """
 
 from __future__ import annotations
@@ -28,10 +24,6 @@ from pyspark.sql import functions as F
 from cargotally.schema import PARTITION_KEYS, STORE_COLUMNS, STORE_SCHEMA
 from cargotally.sources.workspace import new_work_dir
 
-# Largest row count written with a fixed spread over the cores instead of a rebalance.
-SMALL_WRITE_ROWS = 5_000_000
-
-
 # Marks a key value that cannot name a folder as it is.
 MARK = "~"
 
@@ -55,10 +47,8 @@ def _without_marks(df: DataFrame) -> DataFrame:
     return df.withColumns({k: F.regexp_replace(k, f"^{MARK}", "") for k in texts})
 
 
-def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
+def arrange_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cluster rows by the partition keys before a partitioned write (see module notes)."""
-    if rows is not None and rows <= SMALL_WRITE_ROWS:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
     return df.hint("rebalance", *keys)
 
 
@@ -79,17 +69,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_partitions(
-    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
-) -> None:
+def write_partitions(df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
     """Replace the partitions of ``path`` present in ``df``; all others keep their files.
 
     Writing the same rows again changes nothing; writing no rows changes nothing.
-    Partition values are escaped in folder names by Spark.  ``rows``, when known, is the
-    number of rows in ``df``.
+    Partition values are escaped in folder names by Spark.
     """
     (
-        arrange_for_write(with_marked_keys(df), keys, rows)
+        arrange_for_write(with_marked_keys(df), keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -97,11 +84,9 @@ def write_partitions(
     )
 
 
-def write_partitions_whole(
-    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
-) -> None:
+def write_partitions_whole(df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
     """Create a new partitioned table at ``path`` holding exactly ``df``."""
-    arrange_for_write(with_marked_keys(df), keys, rows).write.mode("errorifexists").partitionBy(*keys).parquet(path)
+    arrange_for_write(with_marked_keys(df), keys).write.mode("errorifexists").partitionBy(*keys).parquet(path)
 
 
 def read_store(
@@ -141,9 +126,7 @@ def plain_layout_folders(spark: SparkSession, path: str) -> DataFrame:
     return read_plain_layout(spark, path).groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_plain_layout(
-    df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
-) -> list[str]:
+def write_plain_layout(df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> list[str]:
     """Replace the ``value1/value2`` folders of ``path`` present in ``df``.
 
     One Spark write lays the rows out by copies of the keys in a fresh staging folder;
@@ -158,7 +141,7 @@ def write_plain_layout(
     aside = f"{work}/replaced"
     copies = [f"_key{i}" for i in range(len(keys))]
     staged = df.withColumns({c: as_folder(F.col(k).cast("string")) for c, k in zip(copies, keys)})
-    arrange_for_write(staged, copies, rows).write.partitionBy(*copies).parquet(staging)
+    arrange_for_write(staged, copies).write.partitionBy(*copies).parquet(staging)
 
     fs, _, jvm = _jvm_fs(spark, staging)
     Path = jvm.org.apache.hadoop.fs.Path
