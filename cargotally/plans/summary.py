@@ -104,9 +104,22 @@ def summarize_deliveries(dated: DataFrame, rules: DeliveryRules = DEFAULT_RULES)
     return rename_columns(df).select(*SUMMARY_COLUMNS)
 
 
+def lines_that_can_count(raw: DataFrame, rules: DeliveryRules) -> DataFrame:
+    """``raw`` without lines whose date text lies outside the run's range.
+
+    Valid dates are eight digits and sort the same as text, which the scan can test.  Lines
+    of other dates are needed only if the dedup key leaves out the date: then they can
+    outlive a line in the range.
+    """
+    if rules.drop_duplicates and rules.dedup_keys and "fecha_proceso" not in rules.dedup_keys:
+        return raw
+    first, last = (day.isoformat().replace("-", "") for day in (rules.start_date, rules.end_date))
+    return raw.where(F.col("fecha_proceso").between(first, last))
+
+
 def delivery_summary(raw: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Cleanse then summarize: the rows a run of the job produces, before checks and writes."""
-    return summarize_deliveries(cleanse_deliveries(raw, rules), rules)
+    return summarize_deliveries(cleanse_deliveries(lines_that_can_count(raw, rules), rules), rules)
 
 
 def delivery_summary_with_key(raw: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:

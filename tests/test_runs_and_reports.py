@@ -13,7 +13,7 @@ from cargotally.operators.quality import QualityGateError
 from cargotally.plans import diagnostics, file_queries, reports, run_requests
 from cargotally.plans.job import run_delivery_job
 from cargotally.plans.rules import DeliveryRules
-from cargotally.plans.summary import cleanse_deliveries, delivery_summary
+from cargotally.plans.summary import cleanse_deliveries, delivery_summary, summarize_deliveries
 from cargotally.schema import RAW_SCHEMA, SUMMARY_COLUMNS
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store, write_partitions_whole
@@ -283,3 +283,14 @@ def test_a_line_repeated_very_often_is_quarantined_once_per_copy(spark):
     raw = spark.createDataFrame([line, bad], RAW_SCHEMA).crossJoin(spark.range(1_000_003)).drop("id")
     got = {r["reason"]: r["count"] for r in diagnostics.rejected_lines(raw).groupBy("reason").count().collect()}
     assert sum(got.values()) == 2_000_005 and got["bad_unit"] == 1_000_003 and got["duplicate"] == 1_000_002
+
+
+def test_date_range_reaches_the_scan_unless_dedup_ignores_dates(spark, sf0001):
+    raw = read_table(spark, sf0001, "deliveries")
+    month = DeliveryRules().with_range("2025-03-01", "2025-03-31")
+    plan = delivery_summary(raw, month)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(fecha_proceso,20250301)" in plan
+    unfiltered = summarize_deliveries(cleanse_deliveries(raw, month), month)
+    assert sorted(map(repr, delivery_summary(raw, month).collect())) == sorted(map(repr, unfiltered.collect()))
+    by_route = DeliveryRules.resolve(start_date="2025-03-01", end_date="2025-03-31", dedup_keys=["pais", "ruta"])
+    assert "20250301)" not in delivery_summary(raw, by_route)._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[-1]
