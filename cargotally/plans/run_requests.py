@@ -254,7 +254,11 @@ def apply_runs_in_order(
         )
         winners = touched.groupBy(*PARTITION_KEYS).agg(F.max_by("run_id", "_order").alias("run_id"))
         final_rows = summaries.join(winners, ["run_id", *PARTITION_KEYS], "left_semi").select(*STORE_COLUMNS)
-        write_partitions(final_rows, store_path)
+        final_rows = final_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_partitions(final_rows, store_path, rows=final_rows.count())
+        finally:
+            final_rows.unpersist()
         return spark.read.parquet(log_path)
     finally:
         summaries.unpersist()
