@@ -19,6 +19,21 @@ MAX_EDITS = 2
 MIN_CHARS = 40
 #: Letters whose numbers in a line are compared before the lines are.
 COUNTED = "abcdefghijklmnopqrstuvwxyz"
+#: Characters after the first difference by which most dissimilar lines are told apart.
+OPENING = 16
+
+
+def _from_first_difference(a: Column, b: Column) -> Column:
+    """``a`` and ``b`` as arrays of characters, without a start that they share.
+
+    Its length is found by halving steps.  A shared start longer than the steps reach stays
+    in part, which changes no distance.
+    """
+    steps = F.array(*(F.lit(1 << i) for i in range(15, -1, -1)))
+    alike = lambda at, step: F.substring(a, at + 1, step) == F.substring(b, at + 1, step)
+    shared = F.aggregate(steps, F.lit(0), lambda at, step: F.when(alike(at, step), at + step).otherwise(at))
+    rest = lambda text, at: F.array_remove(F.split(F.substring(text, at + 1, F.length(text)), ""), "")
+    return bound(shared, lambda at: F.struct(rest(a, at).alias("a"), rest(b, at).alias("b")))
 
 
 def within_edits(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
@@ -27,7 +42,8 @@ def within_edits(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
 
     Only the diagonals within ``max_edits`` of the main one matter.  Level ``e`` holds a bit
     for each: set if the texts read so far are ``e`` or fewer edits apart there.  One step
-    moves all diagonals by a character of ``a``.
+    moves all diagonals by a character of ``a``.  Texts that are too far apart soon after
+    their first difference are not read further.
     """
     k, every = max_edits, (1 << (2 * max_edits + 1)) - 1
     names = [f"e{e}" for e in range(k + 1)]
@@ -48,11 +64,16 @@ def within_edits(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
         return of
 
     start = F.struct(*(F.lit(((1 << (e + 1)) - 1) << k).alias(name) for e, name in enumerate(names)))
-    items = F.transform(F.split(a, ""), lambda c, i: F.struct(c.alias("char"), i.alias("at")))
-    last = bound(F.split(b, ""), lambda others: F.aggregate(items, start, step(others)))
+
+    def reached(characters: Column, others: Column) -> Column:
+        items = F.transform(characters, lambda c, i: F.struct(c.alias("char"), i.alias("at")))
+        return F.aggregate(items, start, step(others), lambda state: state[names[-1]])
+
     apart = F.length(b) - F.length(a)
-    reached = bound(last, lambda x: F.array(*(x[names[-1]].bitwiseAND(F.lit(1 << d)) != 0 for d in range(2 * k + 1))))
-    return F.when(F.abs(apart) > k, F.lit(False)).otherwise(F.get(reached, apart + k))
+    ends = F.element_at(F.array(*(F.lit(1 << d) for d in range(2 * k + 1))), apart + k + 1)
+    alive = lambda x: reached(F.slice(x["a"], 1, OPENING), x["b"]) != 0
+    similar = lambda x: F.when(alive(x), reached(x["a"], x["b"]).bitwiseAND(ends) != 0).otherwise(False)
+    return F.when(F.abs(apart) > k, F.lit(False)).otherwise(bound(_from_first_difference(a, b), similar))
 
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
