@@ -151,6 +151,34 @@ def resend_check_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resends_by_sender(log: DataFrame, lines: DataFrame, corrected_log: DataFrame, corrected_lines: DataFrame) -> DataFrame:
+    """Per sender, how many files landed, were resent, and were resent with other lines than
+    their original.
+
+    Corrected files are resends too; their ids may equal those of ordinary files.  A file
+    has changed if a (line number, text) pair is only in it or only in its original.
+    """
+    columns = ["file_id", "sender", "resend_of"]
+    files = log.select(*columns, F.lit(False).alias("corrected")).union(corrected_log.select(*columns, F.lit(True))).distinct()
+    texts = lines.select("file_id", "line_no", "line", F.lit(False).alias("corrected")).union(
+        corrected_lines.select("file_id", "line_no", "line", F.lit(True))
+    )
+    resent = files.where("resend_of is not null").select(F.struct("file_id", "corrected").alias("resend"), "resend_of")
+    sides = resent.select("resend", "resend.file_id", "resend.corrected", F.lit(True).alias("own")).union(
+        resent.select("resend", "resend_of", F.lit(False), F.lit(False))
+    )
+    places = texts.join(sides, ["file_id", "corrected"]).groupBy("resend", "line_no", "line").agg(F.min("own").alias("least"), F.max("own").alias("most"))
+    changed = places.where("least = most").select("resend.file_id", "resend.corrected", F.lit(True).alias("changed")).distinct()
+    return files.join(changed, ["file_id", "corrected"], "left").groupBy("sender").agg(
+        F.count("*").alias("files"), F.count("resend_of").alias("resent"), F.count("changed").alias("changed")
+    )
+
+
+def resends_by_sender_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("delivery_file_log", "delivery_files", "corrected_file_log", "corrected_files")
+    return resends_by_sender(*(read_table(spark, tables_dir, name) for name in names))
+
+
 def production_files(log: DataFrame) -> DataFrame:
     """Production files of the landing log, once each."""
     return logged_files(log.where(F.col("env") == "prod"))

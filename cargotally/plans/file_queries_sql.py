@@ -51,3 +51,21 @@ SELECT date_trunc('hour', timezone('UTC', landed_at)) AS window_start, count(*)
        count(*) FILTER (WHERE resend_of IS NOT NULL) AS resends,
        count(*) FILTER (WHERE late) AS late_files
 FROM x GROUP BY 1"""
+
+RESENDS_BY_SENDER_SQL = """
+WITH files AS (
+  SELECT DISTINCT file_id, sender, resend_of, 0 AS corrected FROM delivery_file_log
+  UNION ALL SELECT DISTINCT file_id, sender, resend_of, 1 FROM corrected_file_log
+), texts AS (
+  SELECT file_id, 0 AS corrected, list(line ORDER BY line_no) AS lines, list(line_no ORDER BY line_no) AS numbers
+  FROM delivery_files GROUP BY file_id
+  UNION ALL
+  SELECT file_id, 1, list(line ORDER BY line_no), list(line_no ORDER BY line_no) FROM corrected_files GROUP BY file_id
+)
+SELECT f.sender, count(*) AS files, count(f.resend_of) AS resent,
+       count(*) FILTER (f.resend_of IS NOT NULL
+         AND (a.lines IS DISTINCT FROM b.lines OR a.numbers IS DISTINCT FROM b.numbers)) AS changed
+FROM files f
+LEFT JOIN texts a ON a.file_id = f.file_id AND a.corrected = f.corrected
+LEFT JOIN texts b ON b.file_id = f.resend_of AND b.corrected = 0
+GROUP BY f.sender"""

@@ -62,6 +62,30 @@ def route_monthly_units(summary: DataFrame) -> DataFrame:
     )
 
 
+def route_concentration(summary: DataFrame) -> DataFrame:
+    """Per country, its routes by units (ties by route id) with their shares of the country's
+    rows and units, and the share of all units down to each route."""
+    routes = summary.groupBy("pais", "ruta_id").agg(F.count("*").alias("rows"), F.sum("total_unidades").alias("units"))
+    country = Window.partitionBy("pais")
+    order = country.orderBy(F.desc("units"), "ruta_id")
+    running = F.sum("units").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    all_units = F.sum("units").over(country)
+    return routes.select(
+        "pais",
+        "ruta_id",
+        F.row_number().over(order).alias("position"),
+        "rows",
+        "units",
+        (F.col("rows") / F.sum("rows").over(country)).alias("row_share"),
+        (F.col("units") / all_units).alias("unit_share"),
+        (running / all_units).alias("cumulative_share"),
+    )
+
+
+def route_concentration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_concentration(summary_of(spark, tables_dir))
+
+
 def monthly_units_by_country(summary: DataFrame) -> DataFrame:
     """Per month and country: rows, unit totals, bonus rows and the bonus share of units."""
     out = summary.groupBy("anio_proceso", "mes_proceso", "pais").agg(

@@ -76,3 +76,16 @@ MATERIAL_PRICE_PERIODS_SQL = SUMMARY_CTES + """
 SELECT pais, material_id, precio_unitario, min(fecha_proceso) AS first_date, max(fecha_proceso) AS last_date,
        count(*) AS rows, CAST(sum(total_unidades) AS BIGINT) AS total_unidades
 FROM summary GROUP BY pais, material_id, precio_unitario"""
+
+ROUTE_CONCENTRATION_SQL = SUMMARY_CTES + """, routes AS (
+  SELECT pais, ruta_id, count(*) AS rows, CAST(sum(total_unidades) AS BIGINT) AS units FROM summary GROUP BY pais, ruta_id
+), countries AS (
+  SELECT pais, sum(rows) AS all_rows, sum(units) AS all_units FROM routes GROUP BY pais
+)
+SELECT pais, ruta_id,
+       CAST(row_number() OVER (PARTITION BY pais ORDER BY units DESC, ruta_id) AS INT) AS position, rows, units,
+       CAST(rows AS DOUBLE) / CAST(all_rows AS DOUBLE) AS row_share,
+       CAST(units AS DOUBLE) / CAST(all_units AS DOUBLE) AS unit_share,
+       CAST(sum(units) OVER (PARTITION BY pais ORDER BY units DESC, ruta_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+         / CAST(all_units AS DOUBLE) AS cumulative_share
+FROM routes JOIN countries USING (pais)"""

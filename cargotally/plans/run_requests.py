@@ -4,8 +4,8 @@ Validation resolves defaults and rejects malformed requests before any delivery
 read.  The summaries of all accepted runs are then computed together: dedup happens
 before the range and country filters, so every run with the same dedup configuration
 shares one set of survivors.  Each configuration (usually one or two) is deduplicated
-once; its survivors are joined to the runs using it (a broadcast parameter table with a
-checked, small row count) and all runs' totals come from one aggregate keyed by run id.
+and totalled once; the totals are joined to the runs using it by month, and all runs'
+summaries come from one aggregate keyed by run id.
 
 Applying the requests in order to a store is expressed set-wise: each stored
 partition ends with the rows of the last passing run that produced it, or keeps its old
@@ -36,12 +36,8 @@ from cargotally.sources.store import read_store, write_partitions, write_partiti
 from cargotally.sources.workspace import new_work_dir
 from cargotally.tables import read_table
 
-# Most runs joined to the lines in one pass; more are processed in several passes.
-MAX_RUNS_PER_PASS = 1000
-# Up to this many runs, lines are tested against each run directly (nested loop).
-MAX_RUNS_NESTED_LOOP = 64
-# Largest (run, month) table broadcast to the lines; a larger one is joined by shuffle.
-MAX_RUN_MONTHS_BROADCAST = 1_000_000
+# What tells apart the quantities that any run could add up: its summary key, type and unit.
+SUMMED_BY = ("pais", "fecha_proceso", "transporte", "ruta", "material", "precio", "tipo_entrega", "unidad")
 
 
 def _str_array(values) -> Column:
@@ -109,42 +105,31 @@ def _survivors(lines: DataFrame, mode: str, keys: tuple[str, ...]) -> DataFrame:
     return deduplicate(lines, rules)
 
 
-def _summaries_for(
-    lines: DataFrame, runs: DataFrame, configs: list[tuple[str, tuple[str, ...]]], run_ids: list[int]
-) -> DataFrame:
-    """Dedup comes before the range and country filters, so runs sharing a dedup
-    configuration share its survivors: each configuration is deduplicated once (over all
-    valid lines) and its survivors are then joined to the runs that use it."""
-    params = runs.select(
-        "run_id", "start_date", "end_date", "country", "factor", "routine", "bonus", "mode", "keys"
-    )
+def summaries_by_run(raw: DataFrame, params: DataFrame) -> DataFrame:
+    """The summary rows of every accepted request, tagged with ``run_id``.
+
+    Dedup comes before the range and country filters, so runs sharing a dedup configuration
+    share its survivors.  The distinct configurations are read first (at most one for each
+    choice of columns, whatever the number of requests).  Each is deduplicated and totalled
+    per summary key, type and unit once, over all valid lines.  The totals meet the runs of
+    their month through an equi-join, then the exact range; a reversed range covers no month.
+    """
+    runs = resolved_runs(params)
+    months = F.when(
+        F.col("start_date") <= F.col("end_date"),
+        F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month")),
+    ).otherwise(F.array().cast("array<date>"))
+    by_month = runs.drop("requested_at").withColumn("_month", F.explode(months))
     reach = F.col("fecha_proceso").between(F.col("start_date"), F.col("end_date")) & (
         F.col("country").isNull() | (F.col("pais") == F.col("country"))
     )
-    # With few runs, each line is tested against every run of its configuration (a
-    # broadcast nested-loop join: a handful of comparisons per line).  With many, runs
-    # are bucketed by the calendar months their range covers, so a line meets only the
-    # runs of its own month through an equi-join before the exact tests; a reversed
-    # range covers no month.
-    by_month = None
-    if len(run_ids) > MAX_RUNS_NESTED_LOOP:
-        months = F.when(
-            F.col("start_date") <= F.col("end_date"),
-            F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month")),
-        ).otherwise(F.array().cast("array<date>"))
-        by_month = params.withColumn("_month", F.explode(months))
-        small = by_month.count() <= MAX_RUN_MONTHS_BROADCAST
+    configs = sorted((r["mode"], tuple(r["keys"])) for r in runs.select("mode", "keys").distinct().collect())
+    lines = valid_lines(raw.select(*RAW_COLUMNS))
     tagged = None
-    for mode, keys in configs:
-        survivors = _survivors(lines, mode, keys)
-        config = (F.col("mode") == mode) & (F.col("keys") == _str_array(keys))
-        if by_month is None:
-            piece = survivors.join(F.broadcast(params.where(config)), reach, "inner")
-        else:
-            users = by_month.where(config)
-            users = F.broadcast(users) if small else users
-            dated = survivors.withColumn("_month", F.trunc("fecha_proceso", "month"))
-            piece = dated.join(users, "_month").where(reach).drop("_month")
+    for mode, keys in configs or [("none", ())]:
+        totals = _survivors(lines, mode, keys).groupBy(*SUMMED_BY).agg(F.sum("cantidad").alias("cantidad"))
+        users = by_month.where((F.col("mode") == mode) & (F.col("keys") == _str_array(keys)))
+        piece = totals.withColumn("_month", F.trunc("fecha_proceso", "month")).join(users, "_month").where(reach)
         tagged = piece if tagged is None else tagged.unionByName(piece)
     kept = tagged.where(
         F.array_contains("routine", F.col("tipo_entrega")) | F.array_contains("bonus", F.col("tipo_entrega"))
@@ -177,29 +162,6 @@ def _summaries_for(
     )
 
 
-def summaries_by_run(raw: DataFrame, params: DataFrame) -> DataFrame:
-    """The summary rows of every accepted request, tagged with ``run_id``.
-
-    The accepted requests' ids and dedup configurations are read first (one small
-    action on the parameter table, whose rows are run requests, not data), so every
-    broadcast side has a proven bound; beyond ``MAX_RUNS_PER_PASS`` runs, they are
-    split into several passes whose results are unioned.  Each configuration scans the
-    lines once per pass.
-    """
-    runs = resolved_runs(params)
-    heads = runs.select("run_id", "mode", "keys").collect()
-    configs = sorted({(r["mode"], tuple(r["keys"])) for r in heads})
-    run_ids = sorted(r["run_id"] for r in heads)
-    lines = valid_lines(raw.select(*RAW_COLUMNS))
-    out = None
-    for start in range(0, max(len(run_ids), 1), MAX_RUNS_PER_PASS):
-        chunk = run_ids[start : start + MAX_RUNS_PER_PASS]
-        part = runs.where(F.col("run_id").isin(chunk)) if len(run_ids) > MAX_RUNS_PER_PASS else runs
-        piece = _summaries_for(lines, part, configs, chunk)
-        out = piece if out is None else out.unionByName(piece)
-    return out
-
-
 def quality_by_run(summaries: DataFrame, params: DataFrame) -> DataFrame:
     """Per accepted request: rows and the three invariant violation counts, and whether
     all passed.  A request with no rows passes with zeros."""

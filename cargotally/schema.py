@@ -126,6 +126,8 @@ TABLE_SCHEMAS = {
     "deliveries": RAW_SCHEMA,
     "delivery_files": FILE_LINES_SCHEMA,
     "delivery_file_log": FILE_LOG_SCHEMA,
+    "corrected_files": FILE_LINES_SCHEMA,
+    "corrected_file_log": FILE_LOG_SCHEMA,
     "summary_store": STORE_SCHEMA,
     "run_params": RUN_PARAMS_SCHEMA,
 }

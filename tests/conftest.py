@@ -16,7 +16,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("deliveries", "delivery_files", "delivery_file_log", "summary_store", "run_params")
+TABLES = ("deliveries", "delivery_files", "delivery_file_log", "corrected_files", "corrected_file_log", "summary_store", "run_params")
 
 
 def data_root() -> str:

@@ -250,14 +250,6 @@ def test_store_drift_matches_direct_comparison(spark, sf0001):
     assert got == expected
 
 
-def test_month_buckets_and_several_passes_give_the_same_summaries(spark, sf0001, monkeypatch):
-    expected = sorted(map(tuple, run_requests.summaries_by_run_table(spark, sf0001).collect()), key=repr)
-    monkeypatch.setattr(run_requests, "MAX_RUNS_NESTED_LOOP", 0)
-    monkeypatch.setattr(run_requests, "MAX_RUNS_PER_PASS", 10)
-    got = sorted(map(tuple, run_requests.summaries_by_run_table(spark, sf0001).collect()), key=repr)
-    assert got == expected
-
-
 def test_single_pass_funnel_equals_stage_by_stage(spark, sf001):
     raw = read_table(spark, sf001, "deliveries")
     one = sorted(map(tuple, diagnostics.cleansing_funnel(raw).collect()))
@@ -294,3 +286,29 @@ def test_date_range_reaches_the_scan_unless_dedup_ignores_dates(spark, sf0001):
     assert sorted(map(repr, delivery_summary(raw, month).collect())) == sorted(map(repr, unfiltered.collect()))
     by_route = DeliveryRules.resolve(start_date="2025-03-01", end_date="2025-03-31", dedup_keys=["pais", "ruta"])
     assert "20250301)" not in delivery_summary(raw, by_route)._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[-1]
+
+
+def test_route_concentration_shares(spark):
+    rows = [("GT", 1, 60), ("GT", 2, 15), ("GT", 2, 15), ("GT", 3, 10), ("HN", 1, 5), ("HN", None, 5)]
+    summary = spark.createDataFrame(rows, "pais string, ruta_id int, total_unidades long")
+    got = {(r["pais"], r["ruta_id"]): tuple(r)[2:] for r in reports.route_concentration(summary).collect()}
+    assert got == {
+        ("GT", 1): (1, 1, 60, 0.25, 0.6, 0.6),
+        ("GT", 2): (2, 2, 30, 0.5, 0.3, 0.9),
+        ("GT", 3): (3, 1, 10, 0.25, 0.1, 1.0),
+        ("HN", None): (1, 1, 5, 0.5, 0.5, 0.5),
+        ("HN", 1): (2, 1, 5, 0.5, 0.5, 1.0),
+    }
+
+
+def test_resends_by_sender(spark):
+    log = spark.createDataFrame(
+        [(1, "a", None), (2, "a", 1), (2, "a", 1), (3, None, 1), (4, "b", 9)], "file_id long, sender string, resend_of long"
+    )
+    lines = spark.createDataFrame(
+        [(1, 1, "x"), (1, 2, "y"), (2, 1, "x"), (2, 2, "y"), (3, 1, "y"), (3, 2, "x")], "file_id long, line_no int, line string"
+    )
+    corrected_log = spark.createDataFrame([(1, "b", 1), (2, "b", 1)], log.schema)
+    corrected = spark.createDataFrame([(1, 1, "x"), (1, 2, "y\r"), (2, 1, "x"), (2, 2, "y")], lines.schema)
+    got = file_queries.resends_by_sender(log, lines, corrected_log, corrected).collect()
+    assert {tuple(r) for r in got} == {("a", 2, 1, 0), (None, 1, 1, 1), ("b", 3, 3, 1)}
