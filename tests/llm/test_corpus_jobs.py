@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargotally.llm import bpe, language_model, lattice, line_dedup, mixing, quality, simhash, surrogates, toxicity
@@ -165,6 +166,18 @@ def test_similar_lines_equal_brute_force(spark):
     assert got == {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and edits(a, b) <= 2}
 
 
+def test_edit_check_equals_the_exact_distance(spark):
+    draw = random.Random(5)
+    rows = [("", ""), ("", "ab"), ("abc", ""), ("a", "ab"), ("é😀x", "é😁x")]
+    for _ in range(400):
+        a = "".join(draw.choice("ab😀") for _ in range(draw.randint(0, 40)))
+        at, size = draw.randint(0, len(a)), draw.randint(0, 3)
+        rows.append((a, a[:at] + draw.choice(["", "a", "bc", "😀ab"]) + a[at + size :]))
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    wrong = pairs.where(line_dedup.within_edits(F.col("a"), F.col("b"), 2) != (F.levenshtein("a", "b") <= 2))
+    assert wrong.count() == 0
+
+
 def test_repeated_lines_stay_in_the_first_document_only(spark, odd):
     line = "This line is long enough to count as boilerplate, number 1."
     docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"{line}\ntwo"), (3, f"three\n{line[:-2]}2.")], "doc_id long, text string")
