@@ -48,6 +48,8 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): ("Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"),
     ("female", "cyrillic"): ("Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"),
 }
+#: Attempts at a surrogate as long as the value.
+SAME_LENGTH = 8
 SYLLABLES = {"latin": ("ba", "del", "kor", "lin", "mar", "nes", "ron", "sel", "tan", "vik"), "cyrillic": ("бел", "вар", "дон", "ков", "лен", "мар", "нов", "рин", "сел", "тар")}
 
 
@@ -73,10 +75,14 @@ def identity(kind: str, value: str) -> str:
 
 def _reshaped(value: str, draw: random.Random) -> str:
     """Another value of the same form: digits for digits, letters for letters of the same case;
-    hexadecimal stays hexadecimal."""
+    hexadecimal stays hexadecimal.  A value without any, such as a masked one, becomes letters
+    and digits."""
     hexadecimal = re.fullmatch(r"(?=.*[a-f])[0-9a-f]{8,}", value) is not None
+    masked = not any(c.isdecimal() or c.isalpha() for c in value)
 
     def other(c: str) -> str:
+        if masked:
+            return draw.choice("abcdefghijklmnopqrstuvwxyz0123456789")
         if hexadecimal:
             return draw.choice("0123456789abcdef")
         if c.isdecimal():
@@ -90,28 +96,34 @@ def _reshaped(value: str, draw: random.Random) -> str:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The surrogate of an entity's identity; another one for each ``attempt``."""
+    """The surrogate of an entity's identity; another one for each ``attempt``.
+
+    After ``SAME_LENGTH`` attempts surrogates grow, as all short values may be taken; only
+    addresses of four numbers cannot.
+    """
+    grown = "0" * (attempt - SAME_LENGTH)
     draw = random.Random(hmac.new(key, f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha256).digest())
     if kind == "ip_address":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
     if kind == "email":
         name, _, host = value.partition("@")
         host, _, top = host.rpartition(".")
-        return f"{_reshaped(name, draw)}@{_reshaped(host, draw)}.{top}"
+        return f"{_reshaped(name + grown, draw)}@{_reshaped(host, draw)}.{top}"
     if kind.endswith("_name"):
         script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
         surname = "".join(draw.choices(SYLLABLES[script], k=3 + attempt)).capitalize()
         given = draw.choice(GIVEN_NAMES[kind.removesuffix("_name"), script])
         return f"{given} {surname}" if re.search("[ -]", value) else surname
-    return _reshaped(value, draw)
+    return _reshaped(value, draw) + _reshaped(grown, draw)
 
 
 def _in_form(kind: str, replacement: str, original: str) -> str:
-    """Digits of a surrogate under the separators of the place where it stands."""
+    """Digits of a surrogate under the separators of the place where it stands; what is longer
+    than the original follows at the end."""
     if kind not in ("card", "phone"):
         return replacement
     digits = iter(replacement)
-    return "".join(next(digits) if c.isdecimal() else c for c in original)
+    return "".join([next(digits) if c.isdecimal() else c for c in original] + list(digits))
 
 
 def surrogate_table(found: DataFrame, key: bytes) -> DataFrame:
@@ -125,18 +137,16 @@ def surrogate_table(found: DataFrame, key: bytes) -> DataFrame:
     def drawn(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
         return pd.Series([surrogate(k, v, key, a) for k, v, a in zip(kinds, values, attempts, strict=True)], dtype=object)
 
-    attempt = F.lit(0)
-    table = found.select("kind", "value").distinct()
+    table = found.select("kind", "value").distinct().withColumn("attempt", F.lit(0))
     while True:
-        table = stored(table.withColumn("attempt", attempt).withColumn("surrogate", drawn("kind", "value", "attempt")), "surrogates")
+        table = stored(table.withColumn("surrogate", drawn("kind", "value", "attempt")), "surrogates")
         owners = table.groupBy("kind", "surrogate").agg(F.min("value").alias("owner"))
         values = table.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        table = table.join(owners, ["kind", "surrogate"]).join(values, ["kind", "surrogate"], "left")
+        met = table.join(owners, ["kind", "surrogate"]).join(values, ["kind", "surrogate"], "left")
         clash = (F.col("owner") != F.col("value")) | F.coalesce("real", F.lit(False))
-        if table.where(clash).isEmpty():
+        if met.where(clash).isEmpty():
             return table.select("kind", "value", "surrogate")
-        attempt = F.col("attempt") + clash.cast("int")
-        table = table.select("kind", "value", "attempt", "owner", "real")
+        table = met.select("kind", "value", (F.col("attempt") + clash.cast("int")).alias("attempt"))
 
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:

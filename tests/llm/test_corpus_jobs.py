@@ -227,6 +227,19 @@ def test_surrogates_hide_values_and_keep_references(spark, odd):
     assert sorted(str(r.text) for r in surrogates.with_surrogates(odd, b"key").collect()) == sorted(str(row[1]) for row in ODD)
 
 
+def test_surrogates_that_clash_are_drawn_again(spark):
+    # Made-up surnames, more than short surrogates exist; made-up passwords, one of them masked; and
+    # every address of one letter at one host of one letter.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    found = [("male_name", f"Name{a}{b}{c}") for a in letters for b in letters for c in "xyz"]
+    found += [("credential", "********"), ("credential", "*****1"), ("credential", "*****2")] + [("email", f"{a}@{b}.de") for a in letters for b in letters]
+    rows = surrogates.surrogate_table(spark.createDataFrame(found, "kind string, value string"), b"key").collect()
+    assert sorted((r.kind, r.value) for r in rows) == sorted(found)
+    assert len({(r.kind, r.surrogate) for r in rows}) == len(found) and not {(r.kind, r.surrogate) for r in rows} & set(found)
+    docs = spark.createDataFrame([(1, "password: ********")], "doc_id long, text string")
+    assert re.fullmatch("password: [a-z0-9]{8}", surrogates.with_surrogates(docs, b"key").first().text)
+
+
 def test_toxicity_is_learned_for_new_texts():
     draw = random.Random(5)
     text = lambda toxic: " ".join(draw.choices(["der", "und", "haus", "garten", "wald", "fluss"], k=draw.randint(10, 60)) + ["garstig" + draw.choice(["e", "er", "es", "en"])] * toxic)
