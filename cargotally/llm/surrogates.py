@@ -6,6 +6,7 @@ share one, so references stay distinct and consistent while the originals are go
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import hmac
 import random
@@ -17,6 +18,20 @@ from pyspark.sql import functions as F
 
 from cargotally.llm.common import corpus_table, row_hash, stored
 
+#: A capital, or a letter of a script without them.
+CAPITAL = r"[^\W\d_a-zß-öø-ÿа-яё]"
+SMALL = r"(?:(?:van|von|der|den|de|la|du|di|da|del|dos|ter|zu) ){0,2}"
+#: What follows a title: further titles, then initials, parts in capitals and the small words
+#: between them, or one word in small letters.
+NAME = (
+    r"(?:(?:Dr|Prof|Professor|Doktor)\b\.?\s+)*(?!(?:and|und|et|y|и|or|oder|ou|o|или)\b)"
+    rf"(?P<value>(?:{CAPITAL}\.[ -]?)*{SMALL}{CAPITAL}[^\W\d_]*"
+    rf"(?:[ '’-](?:{CAPITAL}\. ?)*{SMALL}{CAPITAL}[^\W\d_]+)*|[^\W\d_]+)"
+)
+WORD = re.compile(r"[^\W\d_]+")
+#: Words that start a sentence after an initial, and are no names elsewhere.
+NO_NAMES = frozenset("He She It They The Er Sie Es Die Der Das Il Elle Le La Les El Ella Los Las Он Она Они".split())
+
 #: Patterns by kind, tried in this order; the group ``value`` is what is replaced.
 PATTERNS = {
     "email": r"(?P<value>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
@@ -25,8 +40,16 @@ PATTERNS = {
     "ip_address": r"(?<![\d.])(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
     "card": r"(?<!\d)(?P<value>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)",
     "phone": r"(?<![\w.])\+\d{1,3}(?P<value>[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4})(?!\d)",
-    "male_name": r"\b(?:Mr|Herr|Monsieur|Señor|Sr|господин)\b\.?\s+(?P<value>[^\W\d_]+(?:[ -][^\W\d_a-zа-я][^\W\d_]+)?)",
-    "female_name": r"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа)\b\.?\s+(?P<value>[^\W\d_]+(?:[ -][^\W\d_a-zа-я][^\W\d_]+)?)",
+    "national_phone": (
+        r"(?P<value>[(0-9](?<![\w.,+/-].)(?:"
+        r"(?<=\()(?:0\d{1,4}|\d{2,3})\)[ .-]?\d{2,8}(?:[ .-]?\d{2,4}){0,3}"  # (212) 555-0187
+        r"|(?<=0)[1-9]\d{0,3}[ ./-]?\d{2,8}(?:(?P<a>[ .-])\d{2,4}(?:(?P=a)\d{2,4})*)?"  # 030 1234567
+        r"|(?<=[2-9])\d\d(?P<b>[ .-])[2-9]\d\d(?P=b)\d{4}"  # 212-555-0187
+        r"|(?<=[6-9])\d\d(?P<c>[ -])(?!000)\d{3}(?P=c)\d{3}"  # 612 345 678
+        r"))(?![\d/]|[.,-]\d)"
+    ),
+    "male_name": rf"\b(?:Mr|Herr|Monsieur|Señor|Sr|господин)\b\.?\s+{NAME}",
+    "female_name": rf"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа)\b\.?\s+{NAME}",
 }
 FINDERS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 #: A text without any of these holds no value of the kind, which saves most searches.
@@ -37,6 +60,7 @@ HINTS = {
     "ip_address": tuple("0123456789"),
     "card": tuple("0123456789"),
     "phone": ("+",),
+    "national_phone": tuple("0123456789"),
     "male_name": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"),
     "female_name": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"),
 }
@@ -53,23 +77,57 @@ SAME_LENGTH = 8
 SYLLABLES = {"latin": ("ba", "del", "kor", "lin", "mar", "nes", "ron", "sel", "tan", "vik"), "cyrillic": ("бел", "вар", "дон", "ков", "лен", "мар", "нов", "рин", "сел", "тар")}
 
 
+def _name_parts(text: str, start: int, end: int, kind: str) -> list[tuple[int, int, str]]:
+    """``start, end, kind`` of the given names and the surname in a name.  Initials and small
+    words between the parts are no parts."""
+    words = [m.span() for m in WORD.finditer(text, start, end)]
+    parts = [(a, b) for a, b in words if b - a > 1 and not text[a:b].islower()] or words
+    given = kind.replace("_name", "_given")
+    return [(a, b, "surname" if (a, b) == parts[-1] else given) for a, b in parts]
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """``start, end, kind, value`` of the entities of a text, in order, none overlapping."""
+    """``start, end, kind, value`` of the entities of a text, in order, none overlapping.
+
+    Each part of a name is one.  A name that stands after a title somewhere in the text is
+    found everywhere in it, also in part.
+    """
     found: list[tuple[int, int, str, str]] = []
+    names: dict[str, str] = {}
+
+    def add(start: int, end: int, kind: str) -> None:
+        at = bisect.bisect(found, (start,))
+        if (at == 0 or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0]):
+            found.insert(at, (start, end, kind, text[start:end]))
+
     for kind, finder in FINDERS.items():
         if text and any(hint in text for hint in HINTS[kind]):
             for match in finder.finditer(text):
                 start, end = match.span("value")
-                if all(end <= a or start >= b for a, b, *_ in found):
-                    found.append((start, end, kind, text[start:end]))
-    return sorted(found)
+                if kind.endswith("_name"):
+                    for a, b, part in _name_parts(text, start, end, kind):
+                        word = text[a:b]
+                        if word.islower():
+                            add(a, b, part)
+                        elif word not in NO_NAMES and (word not in names or names[word] == "surname"):
+                            names[word] = part
+                elif kind != "national_phone":
+                    add(start, end, kind)
+                elif 9 <= sum(map(str.isdecimal, match["value"])) <= 12:
+                    add(start, end, "phone")
+    if names:
+        for match in WORD.finditer(text):
+            if match[0] in names:
+                add(*match.span(), names[match[0]])
+    return found
 
 
 def identity(kind: str, value: str) -> str:
     """What equal entities have in common: letters without case for addresses, digits alone
-    for numbers."""
+    for numbers, and for phones without the zeros dialled within a country."""
     if kind in ("card", "phone"):
-        return re.sub(r"\D", "", value)
+        digits = re.sub(r"\D", "", value)
+        return (digits.lstrip("0") or digits) if kind == "phone" else digits
     return value.lower() if kind == "email" else value
 
 
@@ -109,11 +167,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         name, _, host = value.partition("@")
         host, _, top = host.rpartition(".")
         return f"{_reshaped(name + grown, draw)}@{_reshaped(host, draw)}.{top}"
-    if kind.endswith("_name"):
+    if kind == "surname" or kind.endswith("_given"):
         script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
-        surname = "".join(draw.choices(SYLLABLES[script], k=3 + attempt)).capitalize()
-        given = draw.choice(GIVEN_NAMES[kind.removesuffix("_name"), script])
-        return f"{given} {surname}" if re.search("[ -]", value) else surname
+        if kind == "surname":
+            return "".join(draw.choices(SYLLABLES[script], k=3 + attempt)).capitalize()
+        return draw.choice(GIVEN_NAMES[kind.removesuffix("_given"), script]) + "".join(draw.choices(SYLLABLES[script], k=2 * attempt))
+    if kind == "phone":
+        return draw.choice("123456789") + _reshaped(value[1:] + grown, draw)
     return _reshaped(value, draw) + _reshaped(grown, draw)
 
 
@@ -122,7 +182,8 @@ def _in_form(kind: str, replacement: str, original: str) -> str:
     than the original follows at the end."""
     if kind not in ("card", "phone"):
         return replacement
-    digits = iter(replacement)
+    zeros = sum(map(str.isdecimal, original)) - len(identity(kind, original))
+    digits = iter("0" * zeros + replacement)
     return "".join([next(digits) if c.isdecimal() else c for c in original] + list(digits))
 
 

@@ -231,7 +231,7 @@ def test_surrogates_that_clash_are_drawn_again(spark):
     # Made-up surnames, more than short surrogates exist; made-up passwords, one of them masked; and
     # every address of one letter at one host of one letter.
     letters = "abcdefghijklmnopqrstuvwxyz"
-    found = [("male_name", f"Name{a}{b}{c}") for a in letters for b in letters for c in "xyz"]
+    found = [("surname", f"Name{a}{b}{c}") for a in letters for b in letters for c in "xyz"]
     found += [("credential", "********"), ("credential", "*****1"), ("credential", "*****2")] + [("email", f"{a}@{b}.de") for a in letters for b in letters]
     rows = surrogates.surrogate_table(spark.createDataFrame(found, "kind string, value string"), b"key").collect()
     assert sorted((r.kind, r.value) for r in rows) == sorted(found)
@@ -240,6 +240,21 @@ def test_surrogates_that_clash_are_drawn_again(spark):
     assert re.fullmatch("password: [a-z0-9]{8}", surrogates.with_surrogates(docs, b"key").first().text)
 
 
+def test_names_keep_their_references_and_national_numbers_are_found():
+    # The names and numbers below are made up for this test.
+    found = lambda text: [(kind, surrogates.identity(kind, value)) for _, _, kind, value in surrogates.entities(text)]
+    john, smith = ("male_given", "John"), ("surname", "Smith")
+    assert found("Mr John Smith came. John Smith said, and Smith's dog agreed with Mr Smith.") == [john, smith, john, smith, smith, smith]
+    assert found("Mr John Paul Smith") == [john, ("male_given", "Paul"), smith]
+    assert found("Mr. and Mrs. Smith met Herr Dr. J. van der Berg. He left.") == [smith, ("surname", "Berg")]
+    for text in ("(212) 555-0187", "212-555-0187", "212.555.0187", "+1 212 555 0187"):
+        assert found(f"Call {text}.") == [("phone", "2125550187")]
+    for text in ("030 12345678", "(030) 12345678", "030/12345678", "+49 30 12345678"):
+        assert found(f"Call {text}, please") == [("phone", "3012345678")]
+    assert found("01 23 45 67 89 or 612 345 678") == [("phone", "123456789"), ("phone", "612345678")]
+    assert found("on 01.02.2024 10:30, 2024-01-02, 0.123456789, 12 (2016) 34-40, 700 000 000") == []
+
+
 def test_toxicity_is_learned_for_new_texts():
     draw = random.Random(5)
     text = lambda toxic: " ".join(draw.choices(["der", "und", "haus", "garten", "wald", "fluss"], k=draw.randint(10, 60)) + ["garstig" + draw.choice(["e", "er", "es", "en"])] * toxic)
