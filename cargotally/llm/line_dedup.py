@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotally.llm.common import bound, corpus_table, row_hash, stored
+from cargotally.llm.common import WORD_PATTERN, bound, corpus_table, row_hash, stored
 from cargotally.llm.components import component_roots
 
 MAX_EDITS = 2
-#: Shorter lines (in characters) are left alone: they recur by chance.
-MIN_CHARS = 40
+#: Shorter lines (in characters) repeat others only exactly: two edits make other words of them,
+#: and segments of under four characters are shared by chance.
+MIN_CHARS = 12
 #: Letters whose numbers in a line are compared before the lines are.
 COUNTED = "abcdefghijklmnopqrstuvwxyz"
 #: Characters after the first difference by which most dissimilar lines are told apart.
@@ -154,13 +155,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     lines that repeat an earlier one, exactly or within ``max_edits``.
 
     The first of each class of similar lines stays, by doc_id (NULL last) and place.  Lines
-    under ``min_chars`` characters never count.  Rows equal in all columns lose the same lines.
+    under ``min_chars`` characters are similar to equal ones only; blank lines part paragraphs
+    and never count.  Rows equal in all columns lose the same lines.
     """
     split = docs.select(docs["doc_id"], row_hash(docs).alias("row_hash"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    lines = split.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
+    lines = split.where(F.col("line").rlike(WORD_PATTERN)).withColumn("line_id", F.xxhash64("line"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "at")
     distinct = stored(lines.groupBy("line_id").agg(F.first("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("times")).withColumn("letters", letter_counts(F.col("line"))), "distinct-lines")
-    roots = component_roots(similar_lines(distinct, max_edits)).toDF("line_id", "root")
+    roots = component_roots(similar_lines(distinct.where(F.length("line") >= min_chars), max_edits)).toDF("line_id", "root")
     classes = distinct.select("line_id", "first", "times").join(roots, "line_id", "left").withColumn("root", F.coalesce("root", "line_id"))
     classes = stored(classes, "line-classes")
     kept = classes.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("all_times")).where("all_times > 1")

@@ -186,6 +186,11 @@ def test_repeated_lines_stay_in_the_first_document_only(spark, odd):
     assert cleaned.columns == odd.columns and cleaned.count() == len(ODD)
 
 
+def test_short_lines_repeat_exactly_only(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nYes."), (2, "No.\n\nAll rights reserved."), (3, "Yes.\nAll right reserved.")], "doc_id long, text string")
+    assert sorted(map(tuple, line_dedup.without_repeated_lines(docs).collect())) == [(1, "All rights reserved.\n\nYes."), (2, "No.\n"), (3, "")]
+
+
 def test_shared_passages_are_found_and_others_left_alone(spark):
     draw = random.Random(1)
     text = lambda n: " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 9))) for _ in range(n))
