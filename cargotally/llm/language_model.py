@@ -20,69 +20,87 @@ from pyspark.sql import functions as F
 from cargotally.llm.common import corpus_table
 from cargotally.llm.word_chunks import unpack, word_chunks
 
-#: What a word costs when the pair with its predecessor is found in no other document.
+#: Words in the longest n-grams.
+ORDER = 3
+#: What a word costs for each n-gram ending in it that is found in no other document.
 BACKOFF = 0.4
 
 
-def distinct_pairs(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring words in a document, as ``first << 32 | second``; their
-    counts; and for each word its pair's position, -1 for the first word of a document."""
-    keys = (codes[:-1] << 32) | codes[1:]
-    inside = np.ones(len(codes) + 1, dtype=bool)
-    inside[0] = inside[ends] = False
-    inside = inside[:-1]
-    pairs, found, counts = np.unique(keys[inside[1:]], return_inverse=True, return_counts=True)
-    of_word = np.full(len(codes), -1, dtype=np.int64)
-    of_word[inside] = found
-    return pairs, counts, of_word
-
-
-def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and word pairs of each chunk, with their counts there."""
-    for batch in batches:
-        for chunk, ends, data, words in zip(*(batch[c] for c in ("chunk", "ends", "codes", "words")), strict=True):
-            codes, ends = unpack(data.as_py()), np.asarray(ends.values)
-            word_hash = np.array([xxhash.xxh64_intdigest(w) for w in words.as_py()], dtype=np.uint64)
-            pairs, counts, _ = distinct_pairs(codes, ends)
-            first, second = word_hash[pairs >> 32], word_hash[pairs & 0xFFFFFFFF]
-            pair_hash = (first * np.uint64(0x9E3779B97F4A7C15) ^ (second >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + second
-            grams = np.concatenate([word_hash, pair_hash]).view(np.int64)
-            counts = np.concatenate([np.bincount(codes, minlength=len(word_hash)), counts])
-            for at in range(0, len(grams), 100_000):
-                part = slice(at, at + 100_000)
-                own = np.arange(len(grams))[part]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "gram": pa.array(grams[part]),
-                        "of_chunk": pa.array(np.full(len(own), chunk.as_py(), dtype=np.int64)),
-                        "at": pa.array(own, pa.int32()),
-                        "count": pa.array(counts[part], pa.int64()),
-                    }
-                )
-
-
-def _scores(total_words: int, backoff: float):
+def distinct_ngrams(codes: np.ndarray, ends: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``, the distinct n-grams within documents, as ``position
+    of the n-gram without its last word << 32 | last word``; their counts; and for each word the
+    position of the n-gram that it ends, -1 where its document has too few words before it."""
+    ends = np.asarray(ends, dtype=np.int64)
+    starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
+    place = np.arange(len(codes)) - np.repeat(starts, ends - starts)
+    of_word = codes
+    for n in range(2, order + 1):
+        at = np.flatnonzero(place >= n - 1)
+        grams, found, counts = np.unique((of_word[at - 1] << 32) | codes[at], return_inverse=True, return_counts=True)
+        of_word = np.full(len(codes), -1, dtype=np.int64)
+        of_word[at] = found
+        yield grams, counts, of_word
+
+
+def _ngrams(order: int):
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct n-grams of each chunk, with their counts there."""
+        for batch in batches:
+            for chunk, ends, data, words in zip(*(batch[c] for c in ("chunk", "ends", "codes", "words")), strict=True):
+                codes = unpack(data.as_py())
+                word_hash = np.array([xxhash.xxh64_intdigest(w) for w in words.as_py()], dtype=np.uint64)
+                yield from rows(chunk.as_py(), word_hash, np.bincount(codes, minlength=len(word_hash)), 0)
+                shorter, offset = word_hash, len(word_hash)
+                for grams, counts, _ in distinct_ngrams(codes, ends.values, order):
+                    first, last = shorter[grams >> 32], word_hash[grams & 0xFFFFFFFF]
+                    shorter = (first * np.uint64(0x9E3779B97F4A7C15) ^ (last >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + last
+                    yield from rows(chunk.as_py(), shorter, counts, offset)
+                    offset += len(grams)
+
+    def rows(chunk: int, hashes: np.ndarray, counts: np.ndarray, offset: int) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(hashes), 100_000):
+            part = hashes[at : at + 100_000].view(np.int64)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "gram": pa.array(part),
+                    "of_chunk": pa.array(np.full(len(part), chunk, dtype=np.int64)),
+                    "at": pa.array(np.arange(len(part)) + offset + at, pa.int32()),
+                    "count": pa.array(counts[at : at + 100_000], pa.int64()),
+                }
+            )
+
+    return listed
+
+
+def _scores(total_words: int, order: int, backoff: float):
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
 
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         ids, sizes, sums = [], [], []
         for row in chunk.to_pylist():
             codes, ends = unpack(row["codes"]), np.array(row["ends"], dtype=np.int64)
-            pairs, pair_counts, of_word = distinct_pairs(codes, ends)
             n_words = int(codes.max(initial=-1)) + 1
-            counts = np.concatenate([np.bincount(codes, minlength=n_words), pair_counts])
+            counts, levels = [np.bincount(codes, minlength=n_words)], [codes]
+            for _, times, of_word in distinct_ngrams(codes, ends, order):
+                levels.append(np.where(of_word < 0, -1, of_word + sum(map(len, counts))))
+                counts.append(times)
+            counts = np.concatenate(counts)
             counts[found["at"].to_numpy()] = found["total"].to_numpy()
             start = 0
             for doc_id, end in zip(row["doc_ids"], row["ends"], strict=True):
-                own, own_pair = codes[start:end], of_word[start:end]
-                _, at, times = np.unique(own, return_inverse=True, return_counts=True)
-                word = counts[own] - times[at]
-                _, at, times = np.unique(own_pair, return_inverse=True, return_counts=True)
-                pair = np.where(own_pair < 0, 0, counts[n_words + own_pair] - times[at]) if len(pairs) else np.zeros(len(own))
-                before = np.concatenate([[0], word[:-1]])
-                rest = max(total_words - len(own), 1)
-                alone = np.log(np.maximum(word, 1) / rest) + np.where(own_pair < 0, 0, np.log(backoff))
-                logs = np.where(pair > 0, np.log(np.maximum(pair, 1) / np.maximum(before, 1)), alone)
+                rest = max(total_words - (end - start), 1)
+                shorter = logs = None
+                for level in levels:
+                    own = level[start:end]
+                    _, at, times = np.unique(own, return_inverse=True, return_counts=True)
+                    others = np.where(own < 0, 0, counts[own] - times[at])
+                    if shorter is None:
+                        logs = np.log(np.maximum(others, 1) / rest)
+                    else:
+                        before = np.concatenate([[0], shorter[:-1]])[: len(own)]
+                        lower = logs + np.where(own < 0, 0, np.log(backoff))
+                        logs = np.where(others > 0, np.log(np.maximum(others, 1) / np.maximum(before, 1)), lower)
+                    shorter = others
                 ids.append(doc_id)
                 sizes.append(end - start)
                 sums.append(float(logs.sum()))
@@ -92,25 +110,26 @@ def _scores(total_words: int, backoff: float):
     return score
 
 
-def language_model_scores(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+def language_model_scores(docs: DataFrame, backoff: float = BACKOFF, order: int = ORDER) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` for every row of ``docs``.
 
-    A word scores the share of its predecessor's occurrences that it follows, counted in all
-    other rows; if it never follows it there, ``backoff`` times its own share of all words
-    (a word found nowhere else counts as seen once).  ``log_score`` sums the natural
+    A word scores the share of the occurrences of the ``order - 1`` words before it that it
+    follows, counted in all other rows; if it never follows them there, ``backoff`` times its
+    score after one word less, down to its own share of all words (a word found nowhere else
+    counts as seen once).  ``log_score`` sums the natural
     logarithms.  Case does not count.  Texts without a word score 0 with a NULL mean; a row
     repeated in the corpus is well predicted by its copies.
     """
     chunks = word_chunks(docs, lower_case=True)
     total = chunks.agg(F.sum(F.expr("ends[size(ends) - 1]"))).first()[0] or 0
-    grams = chunks.select("chunk", "ends", "codes", "words").mapInArrow(_ngrams, "gram long, of_chunk long, at int, count long")
+    grams = chunks.select("chunk", "ends", "codes", "words").mapInArrow(_ngrams(order), "gram long, of_chunk long, at int, count long")
     # The count table is summed and joined within the partition of each hash: one shuffle.
     # N-grams of one chunk only stay behind: their counts are known there.
     same = Window.partitionBy("gram")
     counted = grams.withColumn("total", F.sum("count").over(same))
     found = counted.where("total > count").select("of_chunk", "at", "total")
     coded = chunks.select("chunk", "doc_ids", "ends", "codes")
-    scores = coded.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(_scores(total, backoff), "doc_id long, n_words long, log_score double")
+    scores = coded.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(_scores(total, order, backoff), "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 

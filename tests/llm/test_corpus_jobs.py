@@ -98,21 +98,30 @@ def test_encoding_equals_the_tokenizer(odd):
     assert digests == {hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for _, ids, _ in want}
 
 
-def test_backoff_scores_equal_direct_counts(odd):
-    rows = [(row[0], [w.lower() for w in words(row[1])]) for row in ODD]
-    single, pairs = Counter(), Counter()
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores_equal_direct_counts(spark, odd, order):
+    more = [(20, "the cat sat on a mat"), (21, "a cat sat on the mat again"), (22, "again the cat sat")]
+    docs = odd.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    rows = [(row[0], [w.lower() for w in words(row[1])]) for row in ODD + more]
+    grams = lambda ws: Counter(tuple(ws[i : i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1))
+    counts, total_words = Counter(), sum(len(ws) for _, ws in rows)
     for _, ws in rows:
-        single.update(ws)
-        pairs.update(zip(ws, ws[1:]))
+        counts.update(grams(ws))
     want = []
     for doc_id, ws in rows:
-        own, own_pairs, total = Counter(ws), Counter(zip(ws, ws[1:])), 0.0
-        for before, w in zip([None, *ws], ws):
-            both = pairs[before, w] - own_pairs[before, w]
-            alone = max(single[w] - own[w], 1) / (sum(single.values()) - len(ws))
-            total += math.log(both / (single[before] - own[before]) if both > 0 else alone * (0.4 if before is not None else 1))
+        own, total = grams(ws), 0.0
+        others = lambda gram, own=own: counts[gram] - own[gram]
+        for i in range(len(ws)):
+            share, longest = 1.0, min(order, i + 1)
+            for n in range(longest, 0, -1):
+                gram = tuple(ws[i - n + 1 : i + 1])
+                if n == 1 or others(gram) > 0:
+                    share *= others(gram) / others(gram[:-1]) if n > 1 else max(others(gram), 1) / (total_words - len(ws))
+                    break
+                share *= 0.4
+            total += math.log(share)
         want.append((str(doc_id), len(ws), total))
-    got = sorted((str(r.doc_id), r.n_words, r.log_score) for r in language_model.language_model_scores(odd).collect())
+    got = sorted((str(r.doc_id), r.n_words, r.log_score) for r in language_model.language_model_scores(docs, order=order).collect())
     for g, w in zip(got, sorted(want), strict=True):
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2])
 
