@@ -82,8 +82,10 @@ def repeated_passages(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, min_bytes
     first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
     later = chunks.join(first, "digest").where(F.col("first") < place)
     text = Window.partitionBy("doc_id", "row_hash").orderBy("start")
+    # Rows equal in all columns have each chunk once per copy; one is enough.
+    once = later.withColumn("before", F.lag("start").over(text)).where("before is null or before != start")
     starts = F.coalesce(F.lag("end").over(text) != F.col("start"), F.lit(True))
-    runs = later.withColumn("run", F.sum(starts.cast("int")).over(text))
+    runs = once.withColumn("run", F.sum(starts.cast("int")).over(text))
     passages = runs.groupBy("doc_id", "row_hash", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("first.doc_id", F.col("end") - F.col("start")).alias("first_doc_id"))
     return passages.where(F.col("end") - F.col("start") >= min_bytes).select("doc_id", "start", "end", "first_doc_id")
 

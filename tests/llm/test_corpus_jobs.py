@@ -213,6 +213,14 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert got <= want and len(got) >= 95
 
 
+def test_passages_of_repeated_rows_are_found_whole(spark):
+    draw = random.Random(4)
+    passage = " ".join("".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(100))
+    rows = [(1, f"{passage} one"), (2, f"two {passage}"), (3, f"three {passage}"), (3, f"three {passage}")]
+    found = {r.doc_id: r.end - r.start for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found.keys() == {2, 3} and min(found.values()) > 600
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(0)
     base = draw.normal(size=(60, 16))
