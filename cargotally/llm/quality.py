@@ -111,15 +111,15 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """``known_lang, usual_characters, usual_words``: the mean histograms of all documents that
-    have them, for each language with a word list and one row (``""``) for all others.
+    """``of_lang, usual_characters, usual_words``: the mean histograms of all documents that
+    have them, for each language, and one row (NULL) for documents without one.
 
     Each document counts alike, so that no long one sets what is usual.
     """
     mean = lambda name, length: F.filter(F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(length))), F.isnotnull)
     longest = max(map(len, COMMON_WORDS.values())) + 1
     usual = (mean("characters", len(CHARACTER_CLASSES) + 2).alias("usual_characters"), mean("common", longest).alias("usual_words"))
-    return measured.groupBy("known_lang").agg(*usual)
+    return measured.groupBy(F.col("lang").alias("of_lang")).agg(*usual)
 
 
 def judged(docs: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
@@ -129,28 +129,28 @@ def judged(docs: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
     The base rules reject texts of fewer than 20 words, and those with over 30 % of their
     words in repeated windows.  Of the others, a text is rejected if its histogram of
     character classes or of common words lies too far from its language's.  Texts too short
-    for a comparison pass it, with a NULL distance.  NULL texts count as empty; documents
-    whose ``lang`` is NULL or has no word list are compared with each other, by characters
-    only.
+    for a comparison pass it, with a NULL distance.  NULL texts count as empty.  Languages
+    without a word list are compared by characters only, and so are documents whose ``lang``
+    is NULL, with each other.
     """
     text, words, marks = F.col("text"), F.col("words"), F.col("marks")
-    lang = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("")
     split = docs.select(
-        F.struct(*keep).alias("row"), docs["text"], lang.alias("known_lang"), words_of(docs["text"]).alias("words"),
+        F.struct(*keep).alias("row"), docs["text"], docs["lang"], words_of(docs["text"]).alias("words"),
         F.regexp_replace(F.coalesce(docs["text"], F.lit("")), PLAIN_CHARACTERS, "").alias("marks"),
     )
     measured = stored(
         split.select(
             "row",
-            "known_lang",
+            "lang",
             *(value.alias(name) for name, value in base_counts(text, words, marks).items()),
             F.when(F.length(text) >= MIN_CHARS_COMPARED, character_histogram(F.length(text), marks)).alias("characters"),
-            F.when(F.size(words) >= MIN_WORDS_COMPARED, common_word_histogram(words, F.col("known_lang"))).alias("common"),
+            F.when(F.size(words) >= MIN_WORDS_COMPARED, common_word_histogram(words, F.col("lang"))).alias("common"),
         ),
         "measured-texts",
     )
-    # At most one row for each language with a word list, and one more.
-    compared = measured.join(F.broadcast(language_references(measured)), "known_lang")
+    # Stored, the references have a known size: few are sent to every task, many are not.
+    references = stored(language_references(measured), "language-references")
+    compared = measured.join(references, F.col("lang").eqNullSafe(F.col("of_lang")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
     distances = {"character_distance": ("characters", "usual_characters"), "word_distance": ("common", "usual_words")}

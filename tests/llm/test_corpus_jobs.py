@@ -139,6 +139,14 @@ def test_quality_counts_equal_direct_counts(odd):
         assert r.base_failed == (len(ws) < 20 or 100 * len(covered) > 30 * len(ws))
 
 
+def test_each_language_has_its_own_usual_characters(spark):
+    draw = random.Random(6)
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=6)) for _ in range(60))
+    letters = {"ru": "абвгдежзиклмн", "ar": "ابتثجحخدذرزس", "zh": "的一是不了人我在有他", None: "abcdefghij"}
+    docs = spark.createDataFrame([(i, text(x), lang) for i in range(10) for lang, x in letters.items()], "doc_id long, text string, lang string")
+    assert quality.passing(docs).count() == 40
+
+
 def test_mix_meets_its_targets_and_repeats_exactly(spark, odd):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "abcd"[min(i % 8, 3)]) for i in range(4000)], "doc_id long, text string, source string")
     rows = mixing.with_copies(docs).select("row.doc_id", "row.source", "size", "target", "source_size", "copies").collect()
