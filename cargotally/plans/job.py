@@ -22,7 +22,7 @@ from cargotally.operators.quality import enforce_quality_gate
 from cargotally.plans.rules import DeliveryRules, months_of
 from cargotally.plans.summary import DEFAULT_RULES, delivery_summary_with_key
 from cargotally.schema import PARTITION_KEYS, STORE_COLUMNS
-from cargotally.sources.store import write_partitions, write_plain_layout
+from cargotally.sources.store import distinct_partitions, retire_partitions, write_partitions, write_plain_layout
 
 
 def publish(
@@ -30,10 +30,12 @@ def publish(
     store_path: str,
     layout: str = "partitioned",
     keys: Sequence[str] = PARTITION_KEYS,
+    formerly: DataFrame | None = None,
 ) -> dict[str, int]:
     """Validate ``new_rows`` (store columns) and replace their partitions in the store.
 
-    Raises :class:`~cargotally.operators.quality.QualityGateError` before any write when
+    ``formerly`` lists partitions that earlier input had rows for: those that the new rows
+    leave empty are taken out of the (``key=value``) store.  Raises :class:`~cargotally.operators.quality.QualityGateError` before any write when
     an invariant fails.  Returns the violation counts (all zero) and ``rows``.
     """
     rows = new_rows.select(*STORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -43,6 +45,9 @@ def publish(
             write_plain_layout(rows, store_path, keys, counts["rows"])
         elif layout == "partitioned":
             write_partitions(rows, store_path, keys, counts["rows"])
+            if formerly is not None:
+                emptied = formerly.join(distinct_partitions(rows, keys), list(keys), "left_anti")
+                retire_partitions(rows.sparkSession, store_path, emptied, keys)
         else:
             raise ValueError(f"unknown layout {layout!r}")
         return counts

@@ -8,6 +8,7 @@ the returned lazy DataFrames stay readable.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,11 @@ def file_job_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overwrite_partitions_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after the default summary's partitions are written over it, unchecked."""
     store = seed_store(spark, tables_dir, "store")
-    write_partitions(delivery_summary_with_key(read_table(spark, tables_dir, "deliveries")), store)
+    rows = delivery_summary_with_key(read_table(spark, tables_dir, "deliveries")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitions(rows, store)
+    finally:
+        rows.unpersist()
     return read_store(spark, store)
 
 

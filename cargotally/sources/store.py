@@ -5,32 +5,31 @@ Two layouts are supported:
 * ``key=value`` folders (``fecha_folder=20250101/pais=GT``), Spark's own layout, written
   with dynamic partition overwrite set on the write itself, so only partitions present
   in the new rows are replaced and the caller's session settings are left alone;
-* a plain layout (``20250101/GT``), written once by Spark into a staging folder with
-  ``key=value`` names and then moved into place one folder per partition.  The data
+* a plain layout (``20250101/GT``), written once by Spark into a staging folder inside
+  the table's own and then moved into place one folder per partition.  The data
   files keep every column, so the plain layout reads back without partition inference.
 
-Before writing, rows are arranged by the partition keys so each partition is written
-by few tasks (few files).  A large or unknown input is *rebalanced*: adaptive execution
-sizes the tasks by bytes and splits an oversized (date, country) partition.  When the
-caller knows the input is small (``rows`` at most ``SMALL_WRITE_ROWS``), adaptive
-execution would merge everything into one task that then opens every partition file in
-turn; instead the rows are hash-partitioned by the keys over the default parallelism,
-so the per-file cost is shared by all cores.  No single partition can be large then.
+Before writing, rows are dealt to tasks by their partition, so each partition is written
+by one task to one file.  A partition with more than ``ROWS_PER_FILE`` rows is dealt over
+as many tasks as it has such shares.  The cost of opening the files is thus spread over
+all cores, and no task writes more than a few shares, whatever the size of the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotally.schema import PARTITION_KEYS, STORE_COLUMNS, STORE_SCHEMA
-from cargotally.sources.workspace import new_work_dir
-
-# Largest row count written with a fixed spread over the cores instead of a rebalance.
-SMALL_WRITE_ROWS = 5_000_000
 
+# Rows that one task writes to one file of a partition.
+ROWS_PER_FILE = 2_000_000
+# Partition folders moved at a time.
+MOVES_AT_ONCE = 16
 
 # Marks a key value that cannot name a folder as it is.
 MARK = "~"
@@ -55,11 +54,22 @@ def _without_marks(df: DataFrame) -> DataFrame:
     return df.withColumns({k: F.regexp_replace(k, f"^{MARK}", "") for k in texts})
 
 
-def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
-    """Cluster rows by the partition keys before a partitioned write (see module notes)."""
-    if rows is not None and rows <= SMALL_WRITE_ROWS:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
-    return df.hint("rebalance", *keys)
+def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Deal rows to tasks by partition before a partitioned write (see module notes).
+
+    ``df`` is read twice, or three times if its number of ``rows`` is not given: persist it
+    if it is costly.
+    """
+    rows = df.count() if rows is None else rows
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_file))
+    files = F.ceil(F.count("*") / rows_per_file).cast("int")
+    # At most one row for each ``rows_per_file`` rows of the table.
+    large = df.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(files.alias("_files")).where("_files > 1")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    share = F.pmod(F.xxhash64(*df.columns), F.coalesce("_files", F.lit(1)))
+    return df.join(F.broadcast(large), same, "left").repartition(tasks, *keys, share).select(*df.columns)
 
 
 def distinct_partitions(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
@@ -141,28 +151,34 @@ def plain_layout_folders(spark: SparkSession, path: str) -> DataFrame:
     return read_plain_layout(spark, path).groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _moved(spark: SparkSession, source, target: str, aside: str | None = None) -> None:
+    """Move a folder within a file system; what lies at ``target`` first goes to ``aside``."""
+    fs, target, jvm = _jvm_fs(spark, target)
+    if aside is not None and fs.exists(target):
+        _moved(spark, target, aside)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_plain_layout(
     df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, rows: int | None = None
 ) -> list[str]:
     """Replace the ``value1/value2`` folders of ``path`` present in ``df``.
 
-    One Spark write lays the rows out by copies of the keys in a fresh staging folder;
-    each staged partition folder is then moved to ``path/value1/value2``.  A folder it
-    replaces is moved aside into the run's own work folder rather than deleted.  A
-    rerun after a stop replaces whole folders again, so partial folders never survive.
+    One Spark write lays the rows out by copies of the keys in a fresh staging folder
+    under ``path``, so that moving a partition into place is a rename.  A folder that it
+    replaces is not deleted but kept under ``path/_replaced-<run>``, which readers skip.
+    A rerun after a stop replaces whole folders again, so partial folders never survive.
     Returns the relative folders written.
     """
     spark = df.sparkSession
-    work = new_work_dir(spark, "plain-layout")
-    staging = f"{work}/staging"
-    aside = f"{work}/replaced"
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    staging = f"{path}/_staging-{run}"
     copies = [f"_key{i}" for i in range(len(keys))]
     staged = df.withColumns({c: as_folder(F.col(k).cast("string")) for c, k in zip(copies, keys)})
     arrange_for_write(staged, copies, rows).write.partitionBy(*copies).parquet(staging)
-
-    fs, _, jvm = _jvm_fs(spark, staging)
-    Path = jvm.org.apache.hadoop.fs.Path
-    written = []
+    fs, root, _ = _jvm_fs(spark, staging)
 
     def leaves(folder, depth):
         if depth == len(copies):
@@ -175,15 +191,35 @@ def write_plain_layout(
                 for leaf, parts in leaves(status.getPath(), depth + 1):
                     yield leaf, [name[len(prefix):]] + parts
 
-    for leaf, parts in leaves(Path(staging), 0):
-        rel = "/".join(parts)
-        target = Path(f"{path.rstrip('/')}/{rel}")
-        if fs.exists(target):
-            old = Path(f"{aside}/{rel}")
-            fs.mkdirs(old.getParent())
-            fs.rename(target, old)
-        fs.mkdirs(target.getParent())
-        if not fs.rename(leaf, target):
-            raise OSError(f"could not move staged partition {rel} into {path}")
-        written.append(rel)
+    def place(found) -> str:
+        leaf, folder = found[0], "/".join(found[1])
+        _moved(spark, leaf, f"{path}/{folder}", f"{path}/_replaced-{run}/{folder}")
+        return folder
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        written = list(pool.map(place, leaves(root, 0)))
+    fs.delete(root, True)  # the staging folder of this run, now without partitions
     return written
+
+
+def retire_partitions(spark: SparkSession, path: str, gone: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> int:
+    """Take the partitions in ``gone`` (the columns ``keys``) out of the ``key=value`` table at
+    ``path``; those it does not have are passed over.  Returns how many there were.
+
+    Their folders are not deleted but kept under ``path/_retired-<run>``, which readers skip.
+    """
+    if not path_exists(spark, path):
+        return 0
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    stored = spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path)
+    files = _without_marks(stored.select(*keys, F.col("_metadata.file_path").alias("_file")))
+    folders = files.join(gone, list(keys), "left_semi").select(F.regexp_replace("_file", "/[^/]*$", "").alias("folder")).distinct()
+
+    def retire(row) -> None:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["folder"]))
+        inside = "/".join(folder.toString().rstrip("/").split("/")[-len(keys):])
+        _moved(spark, folder, f"{path}/_retired-{run}/{inside}")
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        return len(list(pool.map(retire, folders.collect())))

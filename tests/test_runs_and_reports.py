@@ -194,11 +194,18 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_filters(df) -> str:
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+
+
 def test_summary_plan_shape(spark, sf001):
-    plan = physical_plan(delivery_summary(read_table(spark, sf001, "deliveries")))
+    df = delivery_summary(read_table(spark, sf001, "deliveries"))
+    plan = physical_plan(df)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
-    assert "PushedFilters: [IsNotNull(fecha_proceso)" in plan or "IsNotNull(pais)" in plan
+    # The plan's text is cut off after some filters, so the whole list is read from the scan.
+    assert "GreaterThanOrEqual(fecha_proceso,20250101)" in scan_filters(df) and "IsNotNull(pais)" in scan_filters(df)
 
 
 def test_top_k_pushes_limit_below_the_shuffle(spark, sf001):
