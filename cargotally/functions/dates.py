@@ -62,3 +62,8 @@ def parse_bound(value: str | _dt.date) -> _dt.date:
     except ValueError as exc:
         raise ValueError(f"date bound {value!r} is not a real date") from exc
     raise ValueError(f"date bound {value!r} is neither yyyy-MM-dd nor yyyyMMdd")
+
+
+def date_literal(day: _dt.date | None) -> Column:
+    """``day`` as a constant.  It passes as text, since PySpark cannot pass years before 1000."""
+    return F.lit(None if day is None else day.isoformat()).cast("date")

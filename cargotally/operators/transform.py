@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cargotally.functions.codes import normalize_name
 from cargotally.functions.columns import in_values
-from cargotally.functions.dates import parse_bound, parse_yyyymmdd, yyyymmdd_text
+from cargotally.functions.dates import date_literal, parse_bound, parse_yyyymmdd, yyyymmdd_text
 from cargotally.functions.units import converted_quantity
 from cargotally.schema import BUSINESS_RENAMES
 
@@ -31,7 +31,7 @@ def filter_date_range(
     row is read.  A reversed range keeps no rows.  The column must already be a date.
     """
     lo, hi = parse_bound(start), parse_bound(end)
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    return df.where(F.col(column).between(date_literal(lo), date_literal(hi)))
 
 
 def filter_optional_equals(df: DataFrame, column: str, value: str | None) -> DataFrame:

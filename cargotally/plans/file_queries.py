@@ -208,6 +208,28 @@ def late_partitions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rerun_ranges(late: DataFrame) -> DataFrame:
+    """The fewest correction runs that cover all ``late_partitions``: per country, its late dates
+    joined into unbroken ranges, with their partitions, late lines and latest landing.
+
+    Dates without a gap keep one distance from their position in the country's list.  The list has
+    one row for each date, however many lines were late.
+    """
+    position = F.row_number().over(Window.partitionBy("pais").orderBy("fecha_proceso"))
+    ranges = late.withColumn("_range", F.date_sub("fecha_proceso", position)).groupBy("pais", "_range")
+    return ranges.agg(
+        F.min("fecha_proceso").alias("start_date"),
+        F.max("fecha_proceso").alias("end_date"),
+        F.count("*").alias("partitions"),
+        F.sum("late_lines").alias("late_lines"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    ).drop("_range")
+
+
+def rerun_ranges_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rerun_ranges(late_partitions_table(spark, tables_dir))
+
+
 def file_name_date(name: F.Column) -> F.Column:
     """The date written by the first run of eight digits in a file name (NULL if none
     or not a real date)."""

@@ -9,11 +9,13 @@ very many products never sends them all to one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargotally.operators.quality import first_failure, violation_counts, summary_rules
-from cargotally.plans.rules import DeliveryRules
+from cargotally.plans.rules import DEFAULT_END, DEFAULT_START, DeliveryRules
 from cargotally.plans.summary import delivery_summary
 from cargotally.tables import read_table
 
@@ -196,3 +198,79 @@ def material_price_periods(summary: DataFrame) -> DataFrame:
 
 
 material_price_periods_table = _report(material_price_periods)
+
+
+def daily_volume(summary: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END, weeks: int = 4) -> DataFrame:
+    """Per country and date from ``start`` to ``end``, dates without deliveries included: its units
+    (``total``), the median of the same weekday in up to ``weeks`` weeks before (``usual``), and
+    ``ratio``, the one over the other.
+
+    Near 0 a file may be missing, near 2 one may have been counted twice.  Only dates in the range
+    are looked back on; ``usual`` is NULL without any, and ``ratio`` if it is NULL or 0.
+    """
+    units = summary.groupBy("pais", "fecha_proceso").agg(F.sum("total_unidades").alias("total"))
+    calendar = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("fecha_proceso")
+    days = units.select("pais").distinct().select("pais", calendar)
+    full = days.join(units, ["pais", "fecha_proceso"], "left").withColumn("total", F.coalesce("total", F.lit(0)))
+    # One row for each date, so a country is a short list.
+    country = Window.partitionBy("pais").orderBy("fecha_proceso")
+    before = F.array_sort(F.array_compact(F.array(*(F.lag("total", 7 * week).over(country) for week in range(1, weeks + 1)))))
+    n = F.size("_before")
+    middle = (F.get("_before", F.floor((n - 1) / 2).cast("int")) + F.get("_before", F.floor(n / 2).cast("int"))) / 2
+    usual = full.withColumn("_before", before).select("pais", "fecha_proceso", "total", F.when(n > 0, middle).alias("usual"))
+    return usual.withColumn("ratio", F.when(F.col("usual") != 0, F.col("total") / F.col("usual")))
+
+
+def units_by_level(summary: DataFrame) -> DataFrame:
+    """Units and the exact numbers of products and transports for every subset of country, route and
+    month, down to none, the grand total.  NULL in one of the three columns means all."""
+    return summary.cube("pais", "ruta_id", "mes_proceso").agg(
+        F.sum("unidades_rutina").alias("routine"),
+        F.sum("unidades_bonificacion").alias("bonus"),
+        F.sum("total_unidades").alias("total"),
+        F.countDistinct("material_id").alias("products"),
+        F.countDistinct("transporte_id").alias("transports"),
+    )
+
+
+def prices_in_force(summary: DataFrame) -> DataFrame:
+    """Each summary row's price beside the last earlier price of its product in its country.
+
+    ``price_in_force`` is the price above 0 with the most units (ties: the lowest) on the latest
+    earlier date that has one, ``priced_on``.  ``status`` is ``unpriced`` (the row has no price above
+    0), ``first`` (none is in force), ``same``, ``returned`` (another one, which the product had on an
+    earlier date) or ``new``.
+
+    The search runs over one row for each product, date and price, so a product that fills much of
+    the table is still a short list.
+    """
+    product, price = ["pais", "material_id"], F.col("precio_unitario")
+    daily = summary.groupBy(*product, "fecha_proceso", "precio_unitario").agg(F.sum("total_unidades").alias("units"))
+    first_on = F.min("fecha_proceso").over(Window.partitionBy(*product, "precio_unitario"))
+    leading = F.min(F.when(price > 0, F.struct((-F.col("units")).alias("rank"), price.alias("price"))))
+    day = Window.partitionBy(*product, "fecha_proceso")
+    daily = daily.withColumn("first_on", first_on).withColumn("leading", leading.over(day)["price"])
+    # The range ends a day before each row's own, so rows of one date never affect each other.
+    earlier = Window.partitionBy(*product).orderBy(F.unix_date("fecha_proceso")).rangeBetween(Window.unboundedPreceding, -1)
+    dated = F.when(F.col("leading").isNotNull(), F.struct("fecha_proceso", "leading"))
+    known = daily.withColumn("force", F.max(dated).over(earlier))
+    in_force = F.col("force.leading")
+    status = (
+        F.when(~F.coalesce(price > 0, F.lit(False)), "unpriced")
+        .when(in_force.isNull(), "first")
+        .when(price == in_force, "same")
+        .when(F.col("first_on") < F.col("fecha_proceso"), "returned")
+        .otherwise("new")
+    )
+    facts = known.select(*(F.col(c).alias(f"_{c}") for c in (*product, "fecha_proceso", "precio_unitario")), in_force.alias("price_in_force"), F.col("force.fecha_proceso").alias("priced_on"), status.alias("status"))
+    same = F.lit(True)
+    for c in (*product, "fecha_proceso", "precio_unitario"):
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return summary.join(facts, same).select(
+        "pais", "fecha_proceso", "transporte_id", "ruta_id", "material_id", "precio_unitario", "price_in_force", "priced_on", "status"
+    )
+
+
+daily_volume_table = _report(daily_volume)
+units_by_level_table = _report(units_by_level)
+prices_in_force_table = _report(prices_in_force)

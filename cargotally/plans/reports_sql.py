@@ -89,3 +89,44 @@ SELECT pais, ruta_id,
        CAST(sum(units) OVER (PARTITION BY pais ORDER BY units DESC, ruta_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
          / CAST(all_units AS DOUBLE) AS cumulative_share
 FROM routes JOIN countries USING (pais)"""
+
+DAILY_VOLUME_SQL = SUMMARY_CTES + """, units AS (
+  SELECT pais, fecha_proceso, CAST(sum(total_unidades) AS BIGINT) AS total FROM summary GROUP BY pais, fecha_proceso
+), days AS (
+  SELECT pais, CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS fecha_proceso
+  FROM (SELECT DISTINCT pais FROM summary)
+), daily AS (
+  SELECT d.pais, d.fecha_proceso, coalesce(u.total, 0) AS total
+  FROM days d LEFT JOIN units u ON u.pais = d.pais AND u.fecha_proceso = d.fecha_proceso
+), compared AS (
+  SELECT d.pais, d.fecha_proceso, any_value(d.total) AS total, CAST(median(e.total) AS DOUBLE) AS usual
+  FROM daily d LEFT JOIN daily e ON e.pais = d.pais AND d.fecha_proceso - e.fecha_proceso IN (7, 14, 21, 28)
+  GROUP BY d.pais, d.fecha_proceso
+)
+SELECT pais, fecha_proceso, total, usual, CASE WHEN usual <> 0 THEN total / usual END AS ratio FROM compared"""
+
+UNITS_BY_LEVEL_SQL = SUMMARY_CTES + """
+SELECT pais, ruta_id, mes_proceso,
+       CAST(sum(unidades_rutina) AS BIGINT) AS routine, CAST(sum(unidades_bonificacion) AS BIGINT) AS bonus,
+       CAST(sum(total_unidades) AS BIGINT) AS total,
+       count(DISTINCT material_id) AS products, count(DISTINCT transporte_id) AS transports
+FROM summary GROUP BY CUBE (pais, ruta_id, mes_proceso) HAVING count(*) > 0"""
+
+PRICES_IN_FORCE_SQL = SUMMARY_CTES + """, priced AS (
+  SELECT pais, material_id, fecha_proceso, precio_unitario AS price, sum(total_unidades) AS units
+  FROM summary WHERE precio_unitario > 0 GROUP BY ALL
+), day_price AS (
+  SELECT pais, material_id, fecha_proceso, first(price ORDER BY units DESC, price) AS price FROM priced GROUP BY ALL
+), matched AS (
+  SELECT s.*, l.price AS price_in_force, l.fecha_proceso AS priced_on
+  FROM summary s ASOF LEFT JOIN day_price l
+    ON s.pais = l.pais AND s.material_id = l.material_id AND s.fecha_proceso > l.fecha_proceso
+)
+SELECT pais, fecha_proceso, transporte_id, ruta_id, material_id, precio_unitario, price_in_force, priced_on,
+       CASE WHEN precio_unitario IS NULL OR precio_unitario <= 0 THEN 'unpriced'
+            WHEN price_in_force IS NULL THEN 'first'
+            WHEN precio_unitario = price_in_force THEN 'same'
+            WHEN EXISTS (SELECT 1 FROM priced p WHERE p.pais = m.pais AND p.material_id = m.material_id
+                         AND p.price = m.precio_unitario AND p.fecha_proceso < m.fecha_proceso) THEN 'returned'
+            ELSE 'new' END AS status
+FROM matched m"""
