@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotally.llm.common import corpus_table, size_in_words, stored
@@ -15,6 +15,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: No source is repeated more often than this.
 MAX_REPEATS = 3
 SEED = 42
+#: Draws that a source chooses from.
+DRAWS = 32
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -45,23 +47,40 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     return ranked.select("source", "source_size", F.least("limit", F.col("weight") * share).alias("target"))
 
 
+def _copies(key: Column, draw: Column, seed: int) -> Column:
+    """How often a document is taken at its source's ``rate``: the whole part of it, and once more
+    with the probability of the rest."""
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, key), 11) / float(1 << 53)
+    return F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")
+
+
+def source_rates(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED, draws: int = DRAWS) -> DataFrame:
+    """``of_source, source_size, target, rate, draw`` from rows of ``source, size, key``: how often a
+    source's documents are taken, and which of ``draws`` draws by their keys comes nearest to its
+    target.  Sources of few documents would miss it widely by a single draw."""
+    # Written once, the per-source table has a known size, by which Spark picks the join.
+    targets = stored(source_targets(sizes.select("source", "size"), weights, max_repeats), "source-targets").withColumnRenamed("source", "of_source")
+    rates = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    drawn = sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
+    taken = [F.sum(F.col("size") * _copies(F.col("key"), F.lit(i), seed)).alias(f"taken{i}") for i in range(draws)]
+    summed = drawn.groupBy("of_source", "source_size", "target", "rate").agg(*taken)
+    nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("miss"), F.lit(i).alias("draw")) for i in range(draws))))
+    return stored(summed.select("of_source", "source_size", "target", "rate", nearest["draw"].alias("draw")), "source-rates")
+
+
 def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
     """``row`` (a struct of the columns of ``docs``), ``size``, ``source_size``, ``target`` and
     ``copies``: how often the mix takes the document.
 
     A source's repetition rate is its target over its size.  Each document is taken as often
     as the whole part of the rate says, and once more with the probability of the rest.  The
-    draw depends on the seed and on the document's id and text only, so reruns agree.
+    draw depends on the seed and on the document's id and text only, so reruns agree, and rows
+    equal in both are taken equally often.  NULL texts have size 0; an empty table gives no rows.
     """
-    measured = docs.select(F.struct("*").alias("row"), docs["source"], size_in_words(docs["text"]).alias("size"))
-    # Written once, the per-source table has a known size, by which Spark picks the join.
-    targets = stored(source_targets(measured.select("source", "size"), weights, max_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "of_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / float(1 << 53)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    joined = measured.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("rate", rate)
-    return joined.select("row", "size", "source_size", "target", copies.alias("copies"))
+    measured = docs.select(F.struct("*").alias("row"), docs["source"], size_in_words(docs["text"]).alias("size"), F.xxhash64(docs["doc_id"], docs["text"]).alias("key"))
+    rates = source_rates(stored(measured.select("source", "size", "key"), "document-sizes"), weights, max_repeats, seed)
+    joined = measured.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
+    return joined.select("row", "size", "source_size", "target", _copies(F.col("key"), F.col("draw"), seed).alias("copies"))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:

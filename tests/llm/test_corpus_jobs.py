@@ -160,6 +160,29 @@ def test_mix_meets_its_targets_and_repeats_exactly(spark, odd):
     assert mixing.mixed(odd).columns == odd.columns
 
 
+def test_targets_follow_weights_and_limits(spark):
+    sizes = {"a": 10, "b": 1000, "c": 500, "d": 4000, "": 30, None: 700, "z": 0}
+    names = sorted((s for s in sizes if s is not None)) + [None]
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    capped = set()
+    while True:
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in capped)
+        share = left / sum(weight[s] for s in names if s not in capped)
+        over = {s for s in names if s not in capped and weight[s] * share > 3 * sizes[s]}
+        if not over:
+            break
+        capped |= over
+    rows = mixing.source_targets(spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")).collect()
+    assert {r.source: r.target for r in rows} == pytest.approx({s: 3 * sizes[s] if s in capped else weight[s] * share for s in names})
+
+
+def test_small_sources_come_near_their_targets(spark):
+    draw = random.Random(8)
+    docs = spark.createDataFrame([(i, "w " * int(draw.lognormvariate(4, 1)), f"s{i % 20}") for i in range(1000)], "doc_id long, text string, source string")
+    found = mixing.with_copies(docs).groupBy("row.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert all(r.taken == pytest.approx(r.target, rel=0.05) for r in found)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
