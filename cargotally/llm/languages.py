@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotally.llm.common import corpus_table
@@ -23,7 +23,7 @@ from cargotally.llm.word_chunks import coded
 ORDER = 3
 #: N-grams are counted in so many hashed buckets.
 BUCKETS = 1 << 16
-#: Texts that a language is learned from, at most.
+#: Texts that a language is learned from, about.
 TRAINING_TEXTS = 1000
 #: Log-likelihood that a further language must gain, for each doubling of the text's words.
 PENALTY = 4.0
@@ -165,16 +165,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learned_from(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel:
-    """A model of every language in ``lang``, from at most ``per_language`` documents each, drawn by
-    hash of doc_id from all that are not held out.
+    """A model of every language in ``lang``, from about ``per_language`` documents each (all, if it
+    has fewer), drawn by hash of doc_id from those that are not held out.
 
+    Each document is drawn alone by its language's share, so no task ranks a whole language.
     The texts are counted where they lie; one count for each language and bucket is collected.
     """
-    usable = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out(docs["doc_id"]))
-    ids = usable.select("lang", "doc_id", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("rank"))
-    sample = ids.where(F.col("rank") <= per_language).select("lang", "doc_id").distinct()
-    # The sample has a fixed size for each language.
-    rows = gram_counts(usable.select("lang", "doc_id", "text").join(F.broadcast(sample), ["lang", "doc_id"])).toPandas()
+    usable = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out(docs["doc_id"])).select("lang", "doc_id", "text")
+    # One row for each language.
+    drawn = usable.groupBy("lang").agg((per_language / F.count("*")).alias("drawn"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    rows = gram_counts(usable.join(F.broadcast(drawn), "lang").where(place < F.col("drawn"))).toPandas()
     languages = sorted(set(rows["lang"]))
     counts = np.zeros((BUCKETS, len(languages)))
     counts[rows["bucket"], rows["lang"].map({x: i for i, x in enumerate(languages)}).astype(int)] = rows["n"]
