@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargotally.llm.common import corpus_table
-from cargotally.llm.word_chunks import pack, unpack, word_chunks
+from cargotally.llm.word_chunks import expanded, pack, squeezed, unpack, word_chunks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of text in a chunk, unless one document alone is longer.
@@ -60,11 +60,10 @@ def _asked(buckets: int):
                 for bucket, (start, end) in enumerate(pairwise(edges.tolist())):
                     if start < end:
                         at = order[start:end]
-                        own = pa.ListArray.from_arrays(pa.array([0, len(at)], pa.int32()), words.take(pa.array(at)))
-                        yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), chunk_ids(chunk), pa.array([pack(np.diff(at, prepend=0))]), own], ["bucket", "chunk", "places", "words"])
-
-    def chunk_ids(chunk: pa.Scalar) -> pa.Array:
-        return pa.array([chunk.as_py()], pa.int64())
+                        # Words hold no white space.
+                        text = "\n".join(words.take(pa.array(at)).to_pylist()).encode("utf-8")
+                        values = [pa.array([bucket], pa.int32()), pa.array([chunk.as_py()], pa.int64()), pa.array([pack(np.diff(at, prepend=0))]), pa.array([squeezed(text)])]
+                        yield pa.RecordBatch.from_arrays(values, ["bucket", "chunk", "places", "words"])
 
     return ask
 
@@ -74,13 +73,13 @@ def _answered(definition: str):
 
     def answer(asked: pa.Table) -> pa.Table:
         """The token ids of each word asked for; each distinct word is encoded once."""
-        lists = asked["words"].combine_chunks()
-        found = lists.flatten().dictionary_encode()
+        lists = [expanded(data).decode("utf-8").split("\n") for data in asked["words"].to_pylist()]
+        found = pa.array(list(chain.from_iterable(lists)), pa.large_string()).dictionary_encode()
         encoded = [e.ids for e in _plain(definition).encode_batch_fast(found.dictionary.to_pylist(), add_special_tokens=False)]
         sizes = np.array([len(ids) for ids in encoded], dtype=np.int64)
         ids = np.fromiter(chain.from_iterable(encoded), dtype=np.int64, count=int(sizes.sum()))
         starts, codes, at, rows = np.cumsum(sizes) - sizes, found.indices.to_numpy(), 0, []
-        for chunk, places, size in zip(asked["chunk"].to_pylist(), asked["places"].to_pylist(), pc.list_value_length(lists).to_pylist(), strict=True):
+        for chunk, places, size in zip(asked["chunk"].to_pylist(), asked["places"].to_pylist(), map(len, lists), strict=True):
             own, at = codes[at : at + size], at + size
             rows.append((chunk, places, pack(sizes[own]), pack(ids[ragged(starts[own], sizes[own])])))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
@@ -101,7 +100,7 @@ def word_tokens(chunks: DataFrame, definition: str, bucket_words: int = BUCKET_W
     asks each bucket once, for all its words there.
     """
     n_words = chunks.agg(F.sum(F.size("words"))).first()[0] or 0
-    asked = chunks.select("chunk", "words").mapInArrow(_asked(-(-n_words // bucket_words) or 1), "bucket int, chunk long, places binary, words array<string>")
+    asked = chunks.select("chunk", "words").mapInArrow(_asked(-(-n_words // bucket_words) or 1), "bucket int, chunk long, places binary, words binary")
     return asked.groupBy("bucket").applyInArrow(_answered(definition), "of_chunk long, places binary, sizes binary, ids binary")
 
 

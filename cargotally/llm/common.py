@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, label: str) -> DataFrame:
+    """``stored``, in buckets of the column ``key``: later grouping or joining by it moves only the
+    other side."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    table = f"{label}_{uuid.uuid4().hex}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("compression", "zstd").option("path", path).saveAsTable(table)
+    found = spark.table(table)
+    # Only the catalog knows the buckets.  The rows stay readable without the entry.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def _hashable(kind: T.DataType) -> bool:
     if isinstance(kind, T.ArrayType):
         return _hashable(kind.elementType)

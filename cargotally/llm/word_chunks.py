@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargotally.llm.common import stored
+from cargotally.llm.common import stored_by
 
 #: Characters of text in a chunk, unless one document alone is longer.
 CHUNK_CHARS = 32_000_000
@@ -24,16 +24,22 @@ CHUNK_CHARS = 32_000_000
 CHUNK_SCHEMA = "chunk long, doc_ids array<long>, ends array<long>, codes binary, words array<string>"
 
 
+def squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> bytes:
+    return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def pack(codes: np.ndarray) -> bytes:
     """32-bit numbers as compressed bytes, all lowest bytes first, which compresses best."""
-    planes = np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(codes).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return squeezed(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    size = 4 * int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(expanded(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -89,8 +95,8 @@ def _chunks(lower_case: bool, chunk_chars: int):
 
 
 def word_chunks(docs: DataFrame, lower_case: bool = False, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Chunks of ``docs`` (``doc_id``, ``text``), stored: ``chunk`` (a random id), ``doc_ids``,
+    """Chunks of ``docs`` (``doc_id``, ``text``), stored in buckets of ``chunk``: ``chunk`` (a random id), ``doc_ids``,
     ``ends`` (of each document among the chunk's words), ``codes`` (see ``unpack``) and
     ``words``.  White space between words is not kept."""
     columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.col("text"))
-    return stored(columns.mapInArrow(_chunks(lower_case, chunk_chars), CHUNK_SCHEMA), "word-chunks")
+    return stored_by(columns.mapInArrow(_chunks(lower_case, chunk_chars), CHUNK_SCHEMA), "chunk", "word-chunks")
