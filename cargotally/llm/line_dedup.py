@@ -18,8 +18,8 @@ MAX_EDITS = 2
 #: Shorter lines (in characters) repeat others only exactly: two edits make other words of them,
 #: and segments of under four characters are shared by chance.
 MIN_CHARS = 12
-#: Letters whose numbers in a line are compared before the lines are.
-COUNTED = "abcdefghijklmnopqrstuvwxyz"
+#: Characters whose numbers in a line are compared before the lines are.
+COUNTED = "abcdefghiklmnoprstuvwy0123456789"
 #: Characters after the first difference by which most dissimilar lines are told apart.
 OPENING = 16
 
@@ -109,45 +109,51 @@ def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each counted letter is in a line, modulo 16, packed into two longs."""
+    """How often each counted character is in a line, modulo 4, as a long.
 
-    def packed(letters: str) -> Column:
-        counts = F.lit(0).cast("long")
-        for i, letter in enumerate(letters):
-            number = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-            counts = counts.bitwiseOR(F.shiftleft((number % 16).cast("long"), 4 * i))
-        return counts
-
-    return F.struct(packed(COUNTED[:13]).alias("low"), packed(COUNTED[13:]).alias("high"))
+    A number takes two bits, of which exactly one changes when it grows or falls by one.
+    """
+    counts = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        number = ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 4).cast("long")
+        counts = counts.bitwiseOR(F.shiftleft(number.bitwiseXOR(F.shiftright(number, 1)), 2 * i))
+    return counts
 
 
 def counts_within(a: Column, b: Column, max_edits: int) -> Column:
     """Whether ``max_edits`` can lie between lines with these letter counts: an edit changes
-    them by two at most."""
-    total = F.lit(0).cast("long")
-    for half in ("low", "high"):
-        for i in range(13):
-            part = lambda x, i=i, half=half: F.shiftright(x[half], 4 * i).bitwiseAND(F.lit(15))
-            apart = F.abs(part(a) - part(b))
-            total = total + F.least(apart, 16 - apart)
-    return total <= 2 * max_edits
+    two numbers by one at most."""
+    return F.bit_count(a.bitwiseXOR(b)) <= 2 * max_edits
 
 
-def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(line_id, other_id)`` for all pairs of different lines within ``max_edits``; ``lines``
-    has distinct ``line_id`` and ``line``, and the ``letter_counts`` of each as ``letters``."""
-    line = F.col("line")
+def line_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
+    """What the search for similar lines needs of a line in place of its text."""
+    return F.struct(index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), letter_counts(line).alias("letters"))
+
+
+def candidate_pairs(keyed: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``(line_id, other_id)``: pairs of lines that share a segment and nearly all letters; ``keyed`` has
+    distinct ``line_id`` and the ``line_keys`` of each as ``keys``."""
+
+    def entries(keys: str) -> DataFrame:
+        return keyed.select(F.explode(f"keys.{keys}").alias("key"), "line_id", "keys.letters")
+
+    indexed = entries("index").toDF("key", "other_id", "other_letters")
+    near = (F.col("line_id") != F.col("other_id")) & counts_within(F.col("letters"), F.col("other_letters"), max_edits)
+    met = entries("probes").join(indexed, "key").where(near)
+    return met.select(F.greatest("line_id", "other_id").alias("line_id"), F.least("line_id", "other_id").alias("other_id")).distinct()
 
-    def entries(keys: Column) -> DataFrame:
-        facts = lines.select("line_id", F.length(line).alias("length"), "letters", keys.alias("keys"))
-        return facts.select(F.explode("keys").alias("key"), "line_id", "length", "letters")
 
-    indexed = entries(index_keys(line, max_edits)).toDF("key", "other_id", "other_length", "other_letters")
-    near = F.expr("length > other_length or line_id > other_id") & counts_within(F.col("letters"), F.col("other_letters"), max_edits)
-    met = entries(probe_keys(line, max_edits)).join(indexed, "key").where(near)
-    pairs = met.select("line_id", "other_id").distinct()
-    texts = pairs.join(lines.select("line_id", "line"), "line_id").join(lines.select(F.col("line_id").alias("other_id"), line.alias("other")), "other_id")
-    return texts.where(within_edits(F.col("line"), F.col("other"), max_edits)).select("line_id", "other_id")
+def verified_pairs(pairs: DataFrame, texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """The ``pairs`` whose lines are within ``max_edits``; ``texts`` has ``line_id`` and ``line``."""
+    found = pairs.join(texts.select("line_id", "line"), "line_id").join(texts.select(F.col("line_id").alias("other_id"), F.col("line").alias("other")), "other_id")
+    return found.where(within_edits(F.col("line"), F.col("other"), max_edits)).select("line_id", "other_id")
+
+
+def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``(line_id, other_id)`` for all pairs of different lines within ``max_edits``; ``lines``
+    has distinct ``line_id`` and ``line``."""
+    return verified_pairs(candidate_pairs(lines.select("line_id", line_keys(F.col("line"), max_edits).alias("keys")), max_edits), lines, max_edits)
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -157,27 +163,39 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     The first of each class of similar lines stays, by doc_id (NULL last) and place.  Lines
     under ``min_chars`` characters are similar to equal ones only; blank lines part paragraphs
     and never count.  Rows equal in all columns lose the same lines.
+
+    Lines are sorted out by hashes and keys; only those with a candidate are moved as text.
     """
     split = docs.select(docs["doc_id"], row_hash(docs).alias("row_hash"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     lines = split.where(F.col("line").rlike(WORD_PATTERN)).withColumn("line_id", F.xxhash64("line"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "at")
-    distinct = stored(lines.groupBy("line_id").agg(F.first("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("times")).withColumn("letters", letter_counts(F.col("line"))), "distinct-lines")
-    roots = component_roots(similar_lines(distinct.where(F.length("line") >= min_chars), max_edits)).toDF("line_id", "root")
+    keys = F.when(F.length("line") >= min_chars, line_keys(F.col("line"), max_edits))
+    distinct = lines.select("line_id", place.alias("place"), keys.alias("keys")).groupBy("line_id")
+    distinct = stored(distinct.agg(F.first("keys").alias("keys"), F.min("place").alias("first"), F.count("*").alias("times")), "distinct-lines")
+    # Written once, the candidates have a known size, by which Spark picks the join.
+    pairs = stored(candidate_pairs(distinct.where("keys is not null").select("line_id", "keys"), max_edits), "line-candidates")
+    wanted = stored(pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct(), "lines-to-compare")
+    texts = stored(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")), "compared-lines")
+    roots = component_roots(verified_pairs(pairs, texts, max_edits)).toDF("line_id", "root")
     classes = distinct.select("line_id", "first", "times").join(roots, "line_id", "left").withColumn("root", F.coalesce("root", "line_id"))
     classes = stored(classes, "line-classes")
     kept = classes.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("all_times")).where("all_times > 1")
-    repeats = classes.join(kept, "root").select("line_id", "kept")
+    repeats = stored(classes.join(kept, "root").select("line_id", "kept"), "repeated-lines")
     places = lines.select("line_id", place.alias("place")).join(repeats, "line_id").where("place > kept")
     return places.groupBy("place.doc_id", "place.row_hash").agg(F.sort_array(F.collect_set("place.at")).alias("repeated"))
 
 
 def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``; a document may keep an empty text."""
-    repeats = repeated_lines(docs, max_edits, min_chars).toDF("of_doc", "of_row", "repeated")
+    repeats = stored(repeated_lines(docs, max_edits, min_chars), "repeats-of-documents").toDF("of_doc", "of_row", "repeated")
     rows = docs.select(F.struct("*").alias("row"), row_hash(docs).alias("row_hash"))
     joined = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.col("row_hash") == F.col("of_row")), "left")
-    left = F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("repeated", i))
-    text = F.when(F.isnull("repeated"), F.col("row.text")).otherwise(F.array_join(left, "\n"))
+
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.isnull("repeated"), F.col("row.text")).otherwise(bound(F.split("row.text", "\n", -1), left))
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 

@@ -201,11 +201,19 @@ def test_similar_lines_equal_brute_force(spark):
         lines |= {line, line[:at] + line[at + 1 :], line[:at] + "ab" + line[at:], line[:at] + "e" + line[at + 1 :]}
     lines = sorted(lines)
     table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
-    pairs = line_dedup.similar_lines(table.withColumn("letters", line_dedup.letter_counts(table["line"])))
+    pairs = line_dedup.similar_lines(table)
     got = {tuple(sorted(r)) for r in pairs.collect()}
     assert got == {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and edits(a, b) <= 2}
 
 
+def test_few_templated_lines_are_compared(spark):
+    draw = random.Random(7)
+    line = lambda: f"Order {draw.randrange(10**8):08d} was delivered to customer {draw.randrange(10**8):08d} in time."
+    table = spark.createDataFrame([(i, line()) for i in range(2000)], "line_id long, line string")
+    found = line_dedup.candidate_pairs(table.select("line_id", line_dedup.line_keys(F.col("line")).alias("keys")))
+    assert found.count() < 0.02 * 2000 * 1999 / 2
+
+
 def test_edit_check_equals_the_exact_distance(spark):
     draw = random.Random(5)
     rows = [("", ""), ("", "ab"), ("abc", ""), ("a", "ab"), ("é😀x", "é😁x")]
