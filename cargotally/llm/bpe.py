@@ -26,7 +26,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of text in a chunk, unless one document alone is longer.
 CHUNK_CHARS = 16_000_000
 #: Words that the chunks ask of a bucket of the word table, on average.
-BUCKET_WORDS = 250_000
+BUCKET_WORDS = 150_000
+#: Words handed to the tokenizer at a time.
+WORDS_AT_ONCE = 5_000
 #: Words whose tokens are laid out at a time, unless one document has more.
 DOCUMENT_WORDS = 200_000
 
@@ -75,9 +77,14 @@ def _answered(definition: str):
         """The token ids of each word asked for; each distinct word is encoded once."""
         lists = [expanded(data).decode("utf-8").split("\n") for data in asked["words"].to_pylist()]
         found = pa.array(list(chain.from_iterable(lists)), pa.large_string()).dictionary_encode()
-        encoded = [e.ids for e in _plain(definition).encode_batch_fast(found.dictionary.to_pylist(), add_special_tokens=False)]
-        sizes = np.array([len(ids) for ids in encoded], dtype=np.int64)
-        ids = np.fromiter(chain.from_iterable(encoded), dtype=np.int64, count=int(sizes.sum()))
+        tokenizer, sizes, ids = _plain(definition), [], []
+        # The library's result for a word is many times as large as its ids.
+        for start in range(0, len(found.dictionary), WORDS_AT_ONCE):
+            encoded = tokenizer.encode_batch_fast(found.dictionary.slice(start, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
+            lists_of_ids = [e.ids for e in encoded]
+            sizes.append(np.fromiter(map(len, lists_of_ids), dtype=np.int64))
+            ids.append(np.fromiter(chain.from_iterable(lists_of_ids), dtype=np.int64))
+        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
         starts, codes, at, rows = np.cumsum(sizes) - sizes, found.indices.to_numpy(), 0, []
         for chunk, places, size in zip(asked["chunk"].to_pylist(), asked["places"].to_pylist(), map(len, lists), strict=True):
             own, at = codes[at : at + size], at + size

@@ -18,8 +18,8 @@ MAX_EDITS = 2
 #: Shorter lines (in characters) repeat others only exactly: two edits make other words of them,
 #: and segments of under four characters are shared by chance.
 MIN_CHARS = 12
-#: Characters whose numbers in a line are compared before the lines are.
-COUNTED = "abcdefghiklmnoprstuvwy0123456789"
+#: Bits of a line's sketch for its words; the others hold the numbers of its digits.
+WORD_BITS = 44
 #: Characters after the first difference by which most dissimilar lines are told apart.
 OPENING = 16
 
@@ -108,38 +108,41 @@ def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     return F.array(*keys)
 
 
-def letter_counts(line: Column) -> Column:
-    """How often each counted character is in a line, modulo 4, as a long.
+def line_sketch(line: Column) -> Column:
+    """A line's words and digits in 64 bits.
 
-    A number takes two bits, of which exactly one changes when it grows or falls by one.
+    Each word turns one of the lower bits.  Above them stands how often each digit occurs, modulo
+    4, in two bits of which exactly one changes when the number grows or falls by one.
     """
-    counts = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
-        number = ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 4).cast("long")
-        counts = counts.bitwiseOR(F.shiftleft(number.bitwiseXOR(F.shiftright(number, 1)), 2 * i))
-    return counts
+    turned = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(WORD_BITS)).cast("int")))
+    sketch = F.aggregate(F.split(line, " "), F.lit(0).cast("long"), turned)
+    for digit in range(10):
+        number = ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(str(digit)), F.lit("")))) % 4).cast("long")
+        sketch = sketch.bitwiseOR(F.shiftleft(number.bitwiseXOR(F.shiftright(number, 1)), WORD_BITS + 2 * digit))
+    return sketch
 
 
-def counts_within(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether ``max_edits`` can lie between lines with these letter counts: an edit changes
-    two numbers by one at most."""
-    return F.bit_count(a.bitwiseXOR(b)) <= 2 * max_edits
+def sketches_within(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether ``max_edits`` can lie between lines with these sketches: an edit turns at most three
+    words (it parts or joins two) and changes two numbers by one at most."""
+    apart, words = a.bitwiseXOR(b), F.lit((1 << WORD_BITS) - 1)
+    return (F.bit_count(apart.bitwiseAND(words)) <= 3 * max_edits) & (F.bit_count(F.shiftrightunsigned(apart, WORD_BITS)) <= 2 * max_edits)
 
 
 def line_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     """What the search for similar lines needs of a line in place of its text."""
-    return F.struct(index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), letter_counts(line).alias("letters"))
+    return F.struct(F.length(line).alias("length"), index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), line_sketch(line).alias("sketch"))
 
 
 def candidate_pairs(keyed: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(line_id, other_id)``: pairs of lines that share a segment and nearly all letters; ``keyed`` has
+    """``(line_id, other_id)``: pairs of lines that share a segment and nearly all words and digits; ``keyed`` has
     distinct ``line_id`` and the ``line_keys`` of each as ``keys``."""
 
     def entries(keys: str) -> DataFrame:
-        return keyed.select(F.explode(f"keys.{keys}").alias("key"), "line_id", "keys.letters")
+        return keyed.select(F.explode(f"keys.{keys}").alias("key"), "line_id", "keys.sketch")
 
-    indexed = entries("index").toDF("key", "other_id", "other_letters")
-    near = (F.col("line_id") != F.col("other_id")) & counts_within(F.col("letters"), F.col("other_letters"), max_edits)
+    indexed = entries("index").toDF("key", "other_id", "other_sketch")
+    near = (F.col("line_id") != F.col("other_id")) & sketches_within(F.col("sketch"), F.col("other_sketch"), max_edits)
     met = entries("probes").join(indexed, "key").where(near)
     return met.select(F.greatest("line_id", "other_id").alias("line_id"), F.least("line_id", "other_id").alias("other_id")).distinct()
 
@@ -169,11 +172,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     split = docs.select(docs["doc_id"], row_hash(docs).alias("row_hash"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     lines = split.where(F.col("line").rlike(WORD_PATTERN)).withColumn("line_id", F.xxhash64("line"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "at")
-    keys = F.when(F.length("line") >= min_chars, line_keys(F.col("line"), max_edits))
-    distinct = lines.select("line_id", place.alias("place"), keys.alias("keys")).groupBy("line_id")
+    distinct = lines.select("line_id", place.alias("place"), line_keys(F.col("line"), max_edits).alias("keys")).groupBy("line_id")
     distinct = stored(distinct.agg(F.first("keys").alias("keys"), F.min("place").alias("first"), F.count("*").alias("times")), "distinct-lines")
     # Written once, the candidates have a known size, by which Spark picks the join.
-    pairs = stored(candidate_pairs(distinct.where("keys is not null").select("line_id", "keys"), max_edits), "line-candidates")
+    pairs = stored(candidate_pairs(distinct.where(F.col("keys.length") >= min_chars).select("line_id", "keys"), max_edits), "line-candidates")
     wanted = stored(pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct(), "lines-to-compare")
     texts = stored(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")), "compared-lines")
     roots = component_roots(verified_pairs(pairs, texts, max_edits)).toDF("line_id", "root")

@@ -193,12 +193,13 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_similar_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("characters", ["abeé", "ab 89"])
+def test_similar_lines_equal_brute_force(spark, characters):
     draw, lines = random.Random(2), set()
     while len(lines) < 150:
-        line = "".join(draw.choices("abeé", k=draw.randint(8, 20)))
+        line = "".join(draw.choices(characters, k=draw.randint(8, 20)))
         at = draw.randrange(len(line))
-        lines |= {line, line[:at] + line[at + 1 :], line[:at] + "ab" + line[at:], line[:at] + "e" + line[at + 1 :]}
+        lines |= {line, line[:at] + line[at + 1 :], line[:at] + "ab" + line[at:], line[:at] + characters[-1] + line[at + 1 :]}
     lines = sorted(lines)
     table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     pairs = line_dedup.similar_lines(table)
