@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -24,7 +25,7 @@ from cargotally.llm.word_chunks import expanded, pack, squeezed, unpack, word_ch
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of text in a chunk, unless one document alone is longer.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 12_000_000
 #: Words that the chunks ask of a bucket of the word table, on average.
 BUCKET_WORDS = 150_000
 #: Words handed to the tokenizer at a time.
@@ -43,7 +44,9 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
 def _plain(definition: str) -> Tokenizer:
+    """The tokenizer, built once in each process: its tables are large."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()

@@ -20,6 +20,9 @@ MAX_EDITS = 2
 MIN_CHARS = 12
 #: Bits of a line's sketch for its words; the others hold the numbers of its digits.
 WORD_BITS = 44
+#: Letters whose numbers tell apart lines of up to ``LETTERED_CHARS`` characters, which have too few
+#: words for a sketch of these to do so.
+LETTERS, LETTERED_CHARS = "abcdefghijklmnopqrstuvwxyz", 120
 #: Characters after the first difference by which most dissimilar lines are told apart.
 OPENING = 16
 
@@ -108,30 +111,38 @@ def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     return F.array(*keys)
 
 
-def line_sketch(line: Column) -> Column:
-    """A line's words and digits in 64 bits.
+def packed_counts(line: Column, characters: str) -> Column:
+    """How often each of up to 32 characters occurs, modulo 4, as a long.
 
-    Each word turns one of the lower bits.  Above them stands how often each digit occurs, modulo
-    4, in two bits of which exactly one changes when the number grows or falls by one.
+    A number takes two bits, of which exactly one changes when it grows or falls by one.
     """
+    counts = F.lit(0).cast("long")
+    for i, character in enumerate(characters):
+        number = ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character), F.lit("")))) % 4).cast("long")
+        counts = counts.bitwiseOR(F.shiftleft(number.bitwiseXOR(F.shiftright(number, 1)), 2 * i))
+    return counts
+
+
+def line_sketch(line: Column) -> Column:
+    """A line's words and digits in 64 bits: each word turns one of the lower bits, and the
+    numbers of the digits stand above them."""
     turned = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(WORD_BITS)).cast("int")))
-    sketch = F.aggregate(F.split(line, " "), F.lit(0).cast("long"), turned)
-    for digit in range(10):
-        number = ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(str(digit)), F.lit("")))) % 4).cast("long")
-        sketch = sketch.bitwiseOR(F.shiftleft(number.bitwiseXOR(F.shiftright(number, 1)), WORD_BITS + 2 * digit))
-    return sketch
+    words = F.aggregate(F.split(line, " "), F.lit(0).cast("long"), turned)
+    return words.bitwiseOR(F.shiftleft(packed_counts(line, "0123456789"), WORD_BITS))
 
 
 def sketches_within(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether ``max_edits`` can lie between lines with these sketches: an edit turns at most three
-    words (it parts or joins two) and changes two numbers by one at most."""
-    apart, words = a.bitwiseXOR(b), F.lit((1 << WORD_BITS) - 1)
-    return (F.bit_count(apart.bitwiseAND(words)) <= 3 * max_edits) & (F.bit_count(F.shiftrightunsigned(apart, WORD_BITS)) <= 2 * max_edits)
+    """Whether ``max_edits`` can lie between lines with these ``sketch`` and ``letters``: an edit turns
+    at most three words (it parts or joins two) and changes two numbers by one at most."""
+    apart, words = a["sketch"].bitwiseXOR(b["sketch"]), F.lit((1 << WORD_BITS) - 1)
+    same_letters = F.coalesce(F.bit_count(a["letters"].bitwiseXOR(b["letters"])) <= 2 * max_edits, F.lit(True))
+    same_digits = F.bit_count(F.shiftrightunsigned(apart, WORD_BITS)) <= 2 * max_edits
+    return same_letters & same_digits & (F.bit_count(apart.bitwiseAND(words)) <= 3 * max_edits)
 
 
 def line_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     """What the search for similar lines needs of a line in place of its text."""
-    return F.struct(F.length(line).alias("length"), index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), line_sketch(line).alias("sketch"))
+    return F.struct(F.length(line).alias("length"), index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), F.struct(line_sketch(line).alias("sketch"), F.when(F.length(line) <= LETTERED_CHARS, packed_counts(line, LETTERS)).alias("letters")).alias("sketch"))
 
 
 def candidate_pairs(keyed: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
