@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from cargotally.operators.transform import add_partition_key
 from cargotally.plans.job import publish
-from cargotally.plans.rules import SURVIVOR_PRIORITY, DeliveryRules
-from cargotally.plans.summary import DEFAULT_RULES, summarize_deliveries, valid_lines
-from cargotally.operators.cleanse import dedup_by_keys
+from cargotally.plans.rules import DeliveryRules
+from cargotally.plans.summary import DEFAULT_RULES, deduplicate, summarize_deliveries, valid_lines
 from cargotally.schema import FILE_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store, write_partitions
@@ -79,16 +78,13 @@ def merge_files(
     by_date.parquet(f"{accepted_path}/batch={batch_id}")
 
     touched = accepted_lines(spark, accepted_path, batch_id).select(*CLEANSED_KEYS).distinct()
-    first, last = touched.agg(F.min("fecha_proceso"), F.max("fecha_proceso")).first()
-    if first is None:
+    # At most one value for each day of the calendar; only the folders of these days are read.
+    dates = [row[0] for row in touched.select("fecha_proceso").distinct().collect()]
+    if not dates:
         return
-    in_range = accepted_lines(spark, accepted_path).where(F.col("fecha_proceso").between(F.lit(first), F.lit(last)))
-    rebuilt = dedup_by_keys(
-        in_range.select(*RAW_COLUMNS).join(touched, list(CLEANSED_KEYS), "left_semi"),
-        rules.dedup_keys,
-        SURVIVOR_PRIORITY,
-        {"unidad": rules.valid_units},
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    same_days = accepted_lines(spark, accepted_path).where(F.col("fecha_proceso").isin(dates))
+    same_partitions = same_days.select(*RAW_COLUMNS).join(touched, list(CLEANSED_KEYS), "left_semi")
+    rebuilt = deduplicate(same_partitions, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_partitions(rebuilt, cleansed_path, CLEANSED_KEYS)
         if store_path is not None:
