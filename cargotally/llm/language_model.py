@@ -1,8 +1,8 @@
 """Language-model scores of documents by stupid backoff, from n-gram counts of the corpus.
 
-Every chunk of documents lists its distinct n-grams by hash.  The lists are partitioned by
-hash, summed there to the count table and joined to it, so a frequent n-gram moves once
-per chunk, not once per occurrence.
+Every chunk of documents lists its distinct n-grams by hash.  The lists are cut into ranges of
+hashes; each range is summed to its part of the count table and joined to the lists it came
+from.  A list is sorted, so it moves as small differences, and the counts go back in its order.
 A document is scored against all others: its own n-grams are taken off the counts, or
 each text would predict itself.
 """
@@ -14,16 +14,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotally.llm.common import corpus_table
-from cargotally.llm.word_chunks import unpack, word_chunks
+from cargotally.llm.word_chunks import pack, unpack, word_chunks
 
 #: Words in the longest n-grams.
 ORDER = 3
 #: What a word costs for each n-gram ending in it that is found in no other document.
 BACKOFF = 0.4
+#: Characters of text in a chunk, unless one document alone is longer.
+CHUNK_CHARS = 8_000_000
+#: A range of hashes holds about so many n-grams at most, which bounds the memory of its task.
+RANGE_NGRAMS = 3_000_000
+
+LIST_SCHEMA = pa.schema([("range", pa.int32()), ("of_chunk", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+OTHERS_SCHEMA = pa.schema([("range", pa.int32()), ("of_chunk", pa.int64()), ("others", pa.binary())])
 
 
 def distinct_ngrams(codes: np.ndarray, ends: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -42,52 +49,73 @@ def distinct_ngrams(codes: np.ndarray, ends: np.ndarray, order: int) -> Iterator
         yield grams, counts, of_word
 
 
-def _ngrams(order: int):
+def listed_ngrams(codes: np.ndarray, ends: np.ndarray, words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All distinct n-grams of a chunk up to ``order`` words: their hashes, their counts, and for each
+    length the place in these lists of the n-gram that each word ends (-1: none)."""
+    word_hash = np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words))
+    hashes, counts, levels = [word_hash], [np.bincount(codes, minlength=len(word_hash))], [codes]
+    offset = len(word_hash)
+    for grams, times, of_word in distinct_ngrams(codes, ends, order):
+        first, last = hashes[-1][grams >> 32], word_hash[grams & 0xFFFFFFFF]
+        hashes.append((first * np.uint64(0x9E3779B97F4A7C15) ^ (last >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + last)
+        counts.append(times)
+        levels.append(np.where(of_word < 0, -1, of_word + offset))
+        offset += len(grams)
+    return np.concatenate(hashes), np.concatenate(counts), levels
+
+
+def _lists(order: int, ranges: int):
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct n-grams of each chunk, with their counts there."""
+        """The n-grams of each chunk in each range of hashes, sorted, with their counts there."""
         for batch in batches:
             for chunk, ends, data, words in zip(*(batch[c] for c in ("chunk", "ends", "codes", "words")), strict=True):
-                codes = unpack(data.as_py())
-                word_hash = np.array([xxhash.xxh64_intdigest(w) for w in words.as_py()], dtype=np.uint64)
-                yield from rows(chunk.as_py(), word_hash, np.bincount(codes, minlength=len(word_hash)), 0)
-                shorter, offset = word_hash, len(word_hash)
-                for grams, counts, _ in distinct_ngrams(codes, ends.values, order):
-                    first, last = shorter[grams >> 32], word_hash[grams & 0xFFFFFFFF]
-                    shorter = (first * np.uint64(0x9E3779B97F4A7C15) ^ (last >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + last
-                    yield from rows(chunk.as_py(), shorter, counts, offset)
-                    offset += len(grams)
-
-    def rows(chunk: int, hashes: np.ndarray, counts: np.ndarray, offset: int) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(hashes), 100_000):
-            part = hashes[at : at + 100_000].view(np.int64)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "gram": pa.array(part),
-                    "of_chunk": pa.array(np.full(len(part), chunk, dtype=np.int64)),
-                    "at": pa.array(np.arange(len(part)) + offset + at, pa.int32()),
-                    "count": pa.array(counts[at : at + 100_000], pa.int64()),
-                }
-            )
+                hashes, counts, _ = listed_ngrams(unpack(data.as_py()), ends.values, words.values, order)
+                by_hash = np.argsort(hashes, kind="stable")
+                hashes, counts = hashes[by_hash], counts[by_hash]
+                cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
+                for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                    if start < end:
+                        steps = np.diff(hashes[start:end], prepend=np.uint64(0))
+                        yield pa.RecordBatch.from_pylist(
+                            [{"range": i, "of_chunk": chunk.as_py(), "grams": pack(steps, 8), "counts": pack(counts[start:end], 8)}], LIST_SCHEMA
+                        )
 
     return listed
 
 
+def counted_elsewhere(lists: pa.Table) -> pa.Table:
+    """For each list of one range, how often the other lists hold each of its n-grams."""
+    grams = [np.cumsum(unpack(x.as_py(), 8).view(np.uint64)) for x in lists["grams"]]
+    counts = np.concatenate([unpack(x.as_py(), 8) for x in lists["counts"]])
+    cuts = np.cumsum([len(x) for x in grams])[:-1]
+    every = np.concatenate(grams)
+    del grams
+    by_hash = np.argsort(every, kind="stable")
+    every = every[by_hash]
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    totals = np.add.reduceat(counts[by_hash], starts)
+    others = np.empty_like(counts)
+    others[by_hash] = np.repeat(totals, np.diff(starts, append=len(every)))
+    others -= counts
+    return pa.table([lists["range"], lists["of_chunk"], pa.array([pack(x, 8) for x in np.split(others, cuts)], pa.binary())], schema=OTHERS_SCHEMA)
+
+
 def _scores(total_words: int, order: int, backoff: float):
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
 
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         ids, sizes, sums = [], [], []
-        for row in chunk.to_pylist():
-            codes, ends = unpack(row["codes"]), np.array(row["ends"], dtype=np.int64)
-            n_words = int(codes.max(initial=-1)) + 1
-            counts, levels = [np.bincount(codes, minlength=n_words)], [codes]
-            for _, times, of_word in distinct_ngrams(codes, ends, order):
-                levels.append(np.where(of_word < 0, -1, of_word + sum(map(len, counts))))
-                counts.append(times)
-            counts = np.concatenate(counts)
-            counts[found["at"].to_numpy()] = found["total"].to_numpy()
+        for row in range(len(chunk)):
+            doc_ids, stops = chunk["doc_ids"][row].as_py(), chunk["ends"][row].as_py()
+            hashes, counts, levels = listed_ngrams(unpack(chunk["codes"][row].as_py()), np.array(stops, np.int64), chunk["words"][row].values, order)
+            if len(hashes):
+                others = [unpack(x.as_py(), 8) for x in found.sort_by("range")["others"]]
+                counts[np.argsort(hashes, kind="stable")] += np.concatenate(others)
+            del hashes
             start = 0
-            for doc_id, end in zip(row["doc_ids"], row["ends"], strict=True):
+            for doc_id, end in zip(doc_ids, stops, strict=True):
                 rest = max(total_words - (end - start), 1)
                 shorter = logs = None
                 for level in levels:
@@ -120,16 +148,13 @@ def language_model_scores(docs: DataFrame, backoff: float = BACKOFF, order: int
     logarithms.  Case does not count.  Texts without a word score 0 with a NULL mean; a row
     repeated in the corpus is well predicted by its copies.
     """
-    chunks = word_chunks(docs, lower_case=True)
+    chunks = word_chunks(docs, lower_case=True, chunk_chars=CHUNK_CHARS)
     total = chunks.agg(F.sum(F.expr("ends[size(ends) - 1]"))).first()[0] or 0
-    grams = chunks.select("chunk", "ends", "codes", "words").mapInArrow(_ngrams(order), "gram long, of_chunk long, at int, count long")
-    # The count table is summed and joined within the partition of each hash: one shuffle.
-    # N-grams of one chunk only stay behind: their counts are known there.
-    same = Window.partitionBy("gram")
-    counted = grams.withColumn("total", F.sum("count").over(same))
-    found = counted.where("total > count").select("of_chunk", "at", "total")
-    coded = chunks.select("chunk", "doc_ids", "ends", "codes")
-    scores = coded.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(_scores(total, order, backoff), "doc_id long, n_words long, log_score double")
+    ranges = total * order // RANGE_NGRAMS + 1
+    lists = chunks.select("chunk", "ends", "codes", "words").mapInArrow(_lists(order, ranges), "range int, of_chunk long, grams binary, counts binary")
+    others = lists.groupBy("range").applyInArrow(counted_elsewhere, "range int, of_chunk long, others binary")
+    coded = chunks.select("chunk", "doc_ids", "ends", "codes", "words")
+    scores = coded.groupBy("chunk").cogroup(others.groupBy("of_chunk")).applyInArrow(_scores(total, order, backoff), "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 

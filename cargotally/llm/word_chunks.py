@@ -32,14 +32,14 @@ def expanded(data: bytes) -> bytes:
     return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
-def pack(codes: np.ndarray) -> bytes:
-    """32-bit numbers as compressed bytes, all lowest bytes first, which compresses best."""
-    return squeezed(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+def pack(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Whole numbers of ``width`` bytes, compressed, all lowest bytes first, which compresses best."""
+    return squeezed(np.ascontiguousarray(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T).tobytes())
 
 
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(expanded(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+def unpack(data: bytes, width: int = 4) -> np.ndarray:
+    planes = np.frombuffer(expanded(data), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64)
 
 
 def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
