@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from cargotally.llm.common import corpus_table, row_hash, stored
 
-#: One byte in so many ends a chunk, on average.
-CHUNK_BYTES = 32
+#: One byte in so many may end a chunk.
+CUT_ONE_IN = 16
+#: Chunks have at least so many bytes, but for the last of a text, and at most so many.  With one byte in
+#: 16 they have 41 on average.
+LEAST_CHUNK, MOST_CHUNK = 16, 256
 #: Neighbouring shared chunks count as a passage from this length on, in bytes.
 MIN_PASSAGE_BYTES = 100
 #: A random 32-bit value for each byte, by a fixed seed.
@@ -27,46 +30,51 @@ GEAR = np.random.default_rng(2016).integers(0, 1 << 32, 256, dtype=np.uint32)
 BLOCK = 1 << 22
 
 
-def chunk_ends(data: bytes, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
+def chunk_ends(data: bytes, one_in: int = CUT_ONE_IN, least: int = LEAST_CHUNK, most: int = MOST_CHUNK) -> np.ndarray:
     """Where the chunks of a text end.  The gear hash of a byte and the 31 before it is
-    ``sum(GEAR[byte] << age)``; a chunk ends where its highest bits are all zero."""
-    ends, limit = [], np.uint32((1 << 32) // chunk_bytes)
+    ``sum(GEAR[byte] << age)``.  A chunk ends where one hash in ``one_in`` does, unless another such hash
+    lies fewer than ``least`` bytes before; this too depends on nearby bytes only.  What is then
+    longer than ``most`` is cut at that length."""
+    marks, limit = [], np.uint32((1 << 32) // one_in)
     for at in range(0, len(data), BLOCK):
         before = min(at, 31)
         gear = GEAR[np.frombuffer(data, np.uint8)[at - before : at + BLOCK]]
         for age in (1, 2, 4, 8, 16):
             gear[age:] = gear[age:] + (gear[:-age] << np.uint32(age))
-        ends.append(np.flatnonzero(gear[before:] < limit) + at + 1)
-    ends = np.concatenate([*ends, [len(data)]]).astype(np.int64)
-    return np.unique(ends[ends > 0])
-
-
-def _chunks(chunk_bytes: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, rows, starts, ends, digests = [], [], [], [], []
-            for doc_id, row, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "row_hash", "text")), strict=True):
-                data = (text or "").encode("utf-8")
-                stops = chunk_ends(data, chunk_bytes).tolist()
-                begins = [0, *stops[:-1]][: len(stops)]
-                ids += [doc_id] * len(stops)
-                rows += [row] * len(stops)
-                starts += begins
-                ends += stops
-                digests += [hashlib.blake2b(data[a:b], digest_size=12).digest() for a, b in zip(begins, stops, strict=True)]
-            columns = [pa.array(ids, pa.int64()), pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_hash", "start", "end", "digest"])
-
-    return cut
-
-
-def text_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+        marks.append(np.flatnonzero(gear[before:] < limit) + at + 1)
+    marks = np.concatenate([np.zeros(0, np.int64), *marks])
+    cuts = marks[np.diff(marks, prepend=0) >= least]
+    cuts = np.append(cuts[cuts < len(data)], len(data))
+    lengths = np.diff(cuts, prepend=0)
+    parts = np.maximum(-(-lengths // most), 1)
+    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    ends = np.minimum(np.repeat(cuts - lengths, parts) + (within + 1) * most, np.repeat(cuts, parts))
+    return ends[ends > 0]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, rows, starts, ends, digests = [], [], [], [], []
+        for doc_id, row, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "row_hash", "text")), strict=True):
+            data = (text or "").encode("utf-8")
+            stops = chunk_ends(data).tolist()
+            begins = [0, *stops[:-1]][: len(stops)]
+            ids += [doc_id] * len(stops)
+            rows += [row] * len(stops)
+            starts += begins
+            ends += stops
+            digests += [hashlib.blake2b(data[a:b], digest_size=12).digest() for a, b in zip(begins, stops, strict=True)]
+        columns = [pa.array(ids, pa.int64()), pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_hash", "start", "end", "digest"])
+
+
+def text_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, row_hash, start, end, digest`` of each chunk of each text, in bytes."""
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_hash(docs).alias("row_hash"), docs["text"])
-    return rows.mapInArrow(_chunks(chunk_bytes), "doc_id long, row_hash long, start int, end int, digest binary")
+    return rows.mapInArrow(_chunks, "doc_id long, row_hash long, start int, end int, digest binary")
 
 
-def repeated_passages(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
     """``doc_id, start, end, first_doc_id``: passages to remove, as byte ranges of the UTF-8 text,
     and the document that keeps the passage's longest chunk.
 
@@ -75,7 +83,7 @@ def repeated_passages(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, min_bytes
     ``min_bytes`` or more.  Documents that share nothing have no row; nor have NULL and empty
     texts.  Of rows equal in all columns, each loses what the others lose.
     """
-    chunks = stored(text_chunks(docs, chunk_bytes), "text-chunks")
+    chunks = stored(text_chunks(docs), "text-chunks")
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "start")
     # A digest's first place is found with a partial minimum in each task, so that frequent
     # chunks do not meet in one; the chunks that occur once are left behind.
