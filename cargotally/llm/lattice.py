@@ -159,7 +159,8 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: in
     rows = vectors.select("vec_id", "embedding", usable.alias("usable"), F.xxhash64("embedding").alias("node"))
     distinct = rows.where("usable").groupBy("node", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     distinct = stored(distinct, "distinct-vectors")
-    filed = distinct.select("node", "copies", "embedding").mapInArrow(_filed(tables, cells, scale), "cell long, node long, copies long, embedding array<float>")
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    filed = distinct.select("node", "copies", "embedding").mapInArrow(_filed(tables, cells, scale), f"cell long, node long, copies long, embedding {kind}")
     full = filed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
     placed = filed.join(full, "cell", "left").withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))

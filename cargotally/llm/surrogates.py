@@ -35,10 +35,21 @@ NO_NAMES = frozenset("He She It They The Er Sie Es Die Der Das Il Elle Le La Les
 #: Patterns by kind, tried in this order; the group ``value`` is what is replaced.
 PATTERNS = {
     "email": r"(?P<value>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
-    "credential": r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{6,})",
+    "bearer_token": r"\bBearer\s+(?P<value>[A-Za-z0-9._~+/-]{16,})",
+    "host_token": r"\bgh[pousr]_(?P<value>[A-Za-z0-9]{20,})",
     "access_key": r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b",
+    # "secret: always" is prose, "secret: a1b2c3" is not; a name such as DB_PASSWORD or SECRET_KEY counts.
+    "credential": (
+        r"(?<![^\W_])(?i:password|passwd|pwd|(?:secret|token|api[_-]?key)(?!(?:_\w+)?\s*:\s*[^\W\d_]+[.,;!?]*(?:\s|$)))"
+        r"(?:_\w+)?[\"']?\s*[=:]\s*[\"']?(?P<value>[^\s\"']{6,})"
+    ),
     "ip_address": r"(?<![\d.])(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
-    "card": r"(?<!\d)(?P<value>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)",
+    "ipv6_address": (
+        r"(?<![\w:])(?P<value>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+        r"|(?=[A-Fa-f]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
+    ),
+    "social_security": r"(?<![\w.,+/-])(?P<value>(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4})(?![\w/-]|[.,]\d)",
+    "card": r"(?<!\d)(?P<value>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d\d[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": r"(?<![\w.])\+\d{1,3}(?P<value>[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4})(?!\d)",
     "national_phone": (
         r"(?P<value>[(0-9](?<![\w.,+/-].)(?:"
@@ -55,9 +66,13 @@ FINDERS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 #: A text without any of these holds no value of the kind, which saves most searches.
 HINTS = {
     "email": ("@",),
-    "credential": ("=", ":"),
+    "bearer_token": ("Bearer",),
+    "host_token": ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"),
     "access_key": ("AKIA", "ASIA"),
+    "credential": ("=", ":"),
     "ip_address": tuple("0123456789"),
+    "ipv6_address": (":",),
+    "social_security": ("-",),
     "card": tuple("0123456789"),
     "phone": ("+",),
     "national_phone": tuple("0123456789"),
@@ -128,7 +143,7 @@ def identity(kind: str, value: str) -> str:
     if kind in ("card", "phone"):
         digits = re.sub(r"\D", "", value)
         return (digits.lstrip("0") or digits) if kind == "phone" else digits
-    return value.lower() if kind == "email" else value
+    return value.lower() if kind in ("email", "ipv6_address") else value
 
 
 def _reshaped(value: str, draw: random.Random) -> str:
@@ -163,6 +178,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     draw = random.Random(hmac.new(key, f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha256).digest())
     if kind == "ip_address":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
+    if kind == "ipv6_address":
+        form = value if attempt < SAME_LENGTH else "1111:" * 7 + "1111"
+        return re.sub("[0-9a-f]", lambda _: draw.choice("123456789abcdef"), form)
     if kind == "email":
         name, _, host = value.partition("@")
         host, _, top = host.rpartition(".")

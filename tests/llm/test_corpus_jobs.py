@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargotally.llm import bpe, language_model, lattice, line_dedup, mixing, quality, simhash, surrogates, toxicity
-from cargotally.llm.chunk_dedup import repeated_passages
+from cargotally.llm.chunk_dedup import GEAR, LEAST_CHUNK, MOST_CHUNK, chunk_ends, repeated_passages
 from cargotally.llm.components import component_roots
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, row string"
@@ -240,6 +240,22 @@ def test_short_lines_repeat_exactly_only(spark):
     assert sorted(map(tuple, line_dedup.without_repeated_lines(docs).collect())) == [(1, "All rights reserved.\n\nYes."), (2, "No.\n"), (3, "")]
 
 
+def test_chunks_end_where_a_direct_search_ends_them():
+    draw = random.Random(9)
+    texts = [bytes(draw.choices(b"abcdefgh \n", k=k)) for k in (1, 15, 16, 40, 5000)] + [b"G" * 10_000, b"8" * 600 + b"some words", b""]
+    for data in texts:
+        ends, cut, last = [], 0, 0
+        for i in range(1, len(data) + 1):
+            gear = sum(int(GEAR[data[i - 1 - age]]) << age for age in range(min(i, 32))) % (1 << 32)
+            marked = gear < (1 << 32) // 16
+            if (marked and i - last >= LEAST_CHUNK) or i == len(data):
+                ends += [*range(cut + MOST_CHUNK, i, MOST_CHUNK), i]
+                cut = i
+            last = i if marked else last
+        assert chunk_ends(data).tolist() == ends
+    assert len(chunk_ends(b"G" * 10_000)) == 40
+
+
 def test_shared_passages_are_found_and_others_left_alone(spark):
     draw = random.Random(1)
     text = lambda n: " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 9))) for _ in range(n))
@@ -275,6 +291,32 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 906))
 
 
+def test_vectors_of_doubles_are_linked(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [2.0, 4.0, 6.0]), (3, [1.0, 2.0, 3.0]), (4, [-3.0, 0.0, 1.0])]
+    got = lattice.vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [tuple(r) for r in got] == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+
+
+def test_credentials_and_numbers_are_found_and_prose_is_left_alone():
+    # All values below are made up for this test.
+    found = lambda text: [(kind, value) for _, _, kind, value in surrogates.entities(text)]
+    for text, kind, value in [
+        ("AWS_SECRET_ACCESS_KEY=wJalrX/K7MDENG+bPx", "credential", "wJalrX/K7MDENG+bPx"),
+        ('{"db_password": "swordfish"}', "credential", "swordfish"),
+        ("api-key: a1b2c3d4", "credential", "a1b2c3d4"),
+        ("Authorization: Bearer abc.DEF-123_456/789", "bearer_token", "abc.DEF-123_456/789"),
+        ("ghp_abcdefghij0123456789ABCDEFGHIJ012345", "host_token", "abcdefghij0123456789ABCDEFGHIJ012345"),
+        ("SSN 123-45-6789.", "social_security", "123-45-6789"),
+        ("card 3782 822463 10005", "card", "3782 822463 10005"),
+        ("from 2001:db8::8a2e:370:7334 on", "ipv6_address", "2001:db8::8a2e:370:7334"),
+        ("2001:0db8:85a3:0000:0000:8a2e:0370:7334", "ipv6_address", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"),
+    ]:
+        assert found(text) == [(kind, value)]
+        assert re.fullmatch("[0-9a-f:]+", surrogates.surrogate(kind, value, b"key")) or kind != "ipv6_address"
+    for text in ("The secret: always be kind.", "a token: something given", "at 12:30:45", "call std::sort or a::b", "pages 100-200-3000"):
+        assert found(text) == []
+
+
 def test_surrogates_hide_values_and_keep_references(spark, odd):
     # The addresses, numbers and passwords below are made up for this test.
     docs = spark.createDataFrame(
