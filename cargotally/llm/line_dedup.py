@@ -18,8 +18,9 @@ MAX_EDITS = 2
 #: Shorter lines (in characters) repeat others only exactly: two edits make other words of them,
 #: and segments of under four characters are shared by chance.
 MIN_CHARS = 12
-#: Characters whose numbers in a line are compared before the lines are.
+#: Characters whose numbers in the first ``HEAD`` characters are compared before the lines are.
 COUNTED = "abcdefghiklmnoprstuvwy0123456789"
+HEAD = 512
 #: Characters after the first difference by which most dissimilar lines are told apart.
 OPENING = 16
 
@@ -121,14 +122,15 @@ def letter_counts(line: Column) -> Column:
 
 
 def counts_within(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether ``max_edits`` can lie between lines with these letter counts: an edit changes
-    two numbers by one at most."""
+    """Whether ``max_edits`` can lie between lines with these letter counts: an edit changes two
+    numbers by one at most.  That holds for the start of a line too, where a character that comes
+    in pushes another out."""
     return F.bit_count(a.bitwiseXOR(b)) <= 2 * max_edits
 
 
 def line_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     """What the search for similar lines needs of a line in place of its text."""
-    return F.struct(index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), letter_counts(line).alias("letters"))
+    return F.struct(index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probes"), letter_counts(F.substring(line, 1, HEAD)).alias("letters"))
 
 
 def candidate_pairs(keyed: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -169,9 +171,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     split = docs.select(docs["doc_id"], row_hash(docs).alias("row_hash"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     lines = split.where(F.col("line").rlike(WORD_PATTERN)).withColumn("line_id", F.xxhash64("line"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "at")
-    keys = F.when(F.length("line") >= min_chars, line_keys(F.col("line"), max_edits))
-    distinct = lines.select("line_id", place.alias("place"), keys.alias("keys")).groupBy("line_id")
-    distinct = stored(distinct.agg(F.first("keys").alias("keys"), F.min("place").alias("first"), F.count("*").alias("times")), "distinct-lines")
+    # Short lines get keys too, dropped below: under a condition, Spark would compute what the keys
+    # have in common again for each.
+    keyed = lines.select("line_id", place.alias("place"), line_keys(F.col("line"), max_edits).alias("keys"), (F.length("line") >= min_chars).alias("long"))
+    keys = F.when(F.first("long"), F.first("keys"))
+    distinct = stored(keyed.groupBy("line_id").agg(keys.alias("keys"), F.min("place").alias("first"), F.count("*").alias("times")), "distinct-lines")
     # Written once, the candidates have a known size, by which Spark picks the join.
     pairs = stored(candidate_pairs(distinct.where("keys is not null").select("line_id", "keys"), max_edits), "line-candidates")
     wanted = stored(pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct(), "lines-to-compare")
