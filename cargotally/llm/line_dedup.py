@@ -102,10 +102,12 @@ def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     """
     keys = []
     for longer in range(max_edits + 1):
+        # Lines of equal length have keys in common with the index, written alike to be computed once.
+        length = F.length(line) - longer if longer else F.length(line)
         for i in range(max_edits + 1):
             low = max(-i, longer - (max_edits - i))
             high = min(i, longer + max_edits - i)
-            keys += [_key(line, F.length(line) - longer, i, max_edits + 1, shift) for shift in range(low, high + 1)]
+            keys += [_key(line, length, i, max_edits + 1, shift) for shift in range(low, high + 1)]
     return F.array(*keys)
 
 
