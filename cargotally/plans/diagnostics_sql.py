@@ -105,3 +105,13 @@ UNIT_OVERFLOW_LINES_SQL = CLEANSED_CTES + """
 SELECT * FROM (
   SELECT *, CAST(cantidad AS BIGINT) * CASE unidad WHEN 'CS' THEN 20 WHEN 'ST' THEN 1 END AS units FROM cleansed
 ) u WHERE units > 2147483647"""
+
+IMPLAUSIBLE_QUANTITIES_SQL = CLEANSED_CTES + """,
+sized AS (
+  SELECT *, CAST(cantidad AS BIGINT) * CASE unidad WHEN 'CS' THEN 20 WHEN 'ST' THEN 1 END AS units FROM cleansed
+),
+of_product AS (SELECT material AS product, median(units) AS median_units FROM sized GROUP BY material HAVING count(*) >= 10)
+SELECT *, units / usual AS times FROM (
+  SELECT sized.*, coalesce(median_units, (SELECT median(units) FROM sized)) AS usual
+  FROM sized LEFT JOIN of_product ON material = product
+) s WHERE units > 1000 * usual"""

@@ -8,7 +8,7 @@ Validation happens here, before any data is read.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from cargotally.functions.codes import BONUS_TYPES, ROUTINE_TYPES, UNIT_CODES
@@ -87,6 +87,21 @@ class DeliveryRules:
             base_unit=BASE_UNIT if base_unit is None else base_unit,
         )
 
+    @classmethod
+    def from_layers(cls, *layers: Mapping[str, object]) -> "DeliveryRules":
+        """Rules from layers of :meth:`resolve`'s arguments, such as those of an environment and of
+        a command line.
+
+        A later layer overrides earlier ones setting by setting, lists as a whole; None and empty
+        text override nothing.  Unknown settings raise ``ValueError``.
+        """
+        merged = {name: value for layer in layers for name, value in layer.items() if value is not None and value != ""}
+        settings = set(cls.__dataclass_fields__) - {"extra"}
+        unknown = sorted({name for layer in layers for name in layer} - settings)
+        if unknown:
+            raise ValueError(f"unknown setting(s): {unknown}")
+        return cls.resolve(**merged)
+
     @property
     def categories(self) -> dict[str, tuple[str, ...]]:
         """Output column per delivery-type category."""

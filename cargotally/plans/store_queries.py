@@ -31,6 +31,15 @@ from cargotally.tables import read_table
 # A one-country correction run: Guatemala, March 2025.
 COUNTRY_RERUN = DeliveryRules(country="GT").with_range("2025-03-01", "2025-03-31")
 
+# Settings of an environment that also takes kilograms and needs a price, and of one run in it.
+PRICED_ENVIRONMENT = {
+    "required_columns": ("fecha_proceso", "pais", "material", "cantidad", "transporte", "ruta", "precio"),
+    "valid_units": ("CS", "ST", "KG"),
+    "base_unit": "EA",
+    "country": "GT",
+}
+RUN_FROM_MARCH = {"start_date": "2025-03-01", "end_date": "", "country": ""}
+
 
 def seed_store(spark: SparkSession, tables_dir: str, label: str, keys=PARTITION_KEYS, layout: str = "partitioned") -> str:
     """A new store folder holding the stored summary, partitioned by ``keys``."""
@@ -65,6 +74,14 @@ def country_rerun_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, store)
 
 
+def layered_settings_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after a run whose settings come from an environment and a command line."""
+    rules = DeliveryRules.from_layers(PRICED_ENVIRONMENT, RUN_FROM_MARCH)
+    store = seed_store(spark, tables_dir, "store")
+    run_delivery_job(read_table(spark, tables_dir, "deliveries"), store, rules)
+    return read_store(spark, store)
+
+
 def date_partitioned_rerun_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Guatemala March correction against a store partitioned by date only: each
     date the run produces is replaced whole, other countries' rows on it included."""
