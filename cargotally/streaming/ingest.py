@@ -31,7 +31,7 @@ from cargotally.schema import FILE_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store, write_partitions
 from cargotally.sources.workspace import new_work_dir
-from cargotally.tables import read_table
+from cargotally.tables import read_table, table_pattern
 from pyspark.sql import types as T
 
 CLEANSED_KEYS = ("fecha_proceso", "pais")
@@ -135,11 +135,10 @@ def streamed_cleansed_lines_table(spark: SparkSession, tables_dir: str) -> DataF
     cleansed = f"{work}/cleansed"
     run_ingest(
         spark,
-        tables_dir,
+        table_pattern(tables_dir, "delivery_file_log"),
         read_table(spark, tables_dir, "delivery_files"),
         cleansed,
         f"{work}/checkpoint",
-        file_glob="delivery_file_log.parquet",
     )
     return read_cleansed(spark, cleansed)
 
@@ -150,11 +149,10 @@ def streamed_summary_store_table(spark: SparkSession, tables_dir: str) -> DataFr
     store = f"{work}/store"
     run_ingest(
         spark,
-        tables_dir,
+        table_pattern(tables_dir, "delivery_file_log"),
         read_table(spark, tables_dir, "delivery_files"),
         f"{work}/cleansed",
         f"{work}/checkpoint",
         store_path=store,
-        file_glob="delivery_file_log.parquet",
     )
     return read_store(spark, store)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cargotally.plans.file_queries import file_name_date, line_counts, utc_date
 from cargotally.schema import FILE_LOG_SCHEMA
 from cargotally.sources.workspace import new_work_dir
-from cargotally.tables import read_table
+from cargotally.tables import read_table, table_pattern
 
 
 def hourly_landing_counts(log_stream: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,10 +76,9 @@ def hourly_landing_counts_table(spark: SparkSession, tables_dir: str) -> DataFra
     out = f"{work}/hourly"
     run_landing_monitor(
         spark,
-        tables_dir,
+        table_pattern(tables_dir, "delivery_file_log"),
         read_table(spark, tables_dir, "delivery_files"),
         out,
         f"{work}/checkpoint",
-        file_glob="delivery_file_log.parquet",
     )
     return spark.read.parquet(out)

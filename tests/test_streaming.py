@@ -18,8 +18,8 @@ from cargotally.plans.summary import cleanse_deliveries, delivery_summary_with_k
 from cargotally.schema import STORE_COLUMNS
 from cargotally.sources.csv_lines import parse_csv_lines
 from cargotally.sources.store import read_store
-from cargotally.streaming.ingest import accepted_lines, merge_files, read_cleansed, run_ingest
-from cargotally.streaming.landing import run_landing_monitor
+from cargotally.streaming.ingest import accepted_lines, merge_files, read_cleansed, run_ingest, streamed_cleansed_lines_table
+from cargotally.streaming.landing import hourly_landing_counts_table, run_landing_monitor
 from cargotally.tables import read_table
 from tests.conftest import duck_rows, multiset
 
@@ -115,3 +115,13 @@ def test_landing_monitor_resumes_without_recounting(spark, staged):
     got = spark.read.parquet(out)
     assert multiset(got.collect(), cols) == multiset(rows)
     assert got.where(F.col("files") <= 0).count() == 0
+
+
+def test_streams_read_a_log_stored_as_a_folder_of_files(spark, tmp_path, sf0001):
+    """A large log is a folder of part files, a small one may be a single file."""
+    for name in ("delivery_file_log", "delivery_files"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    cols, rows = duck_rows(sf0001, HOURLY_LANDING_COUNTS_SQL)
+    assert multiset(hourly_landing_counts_table(spark, str(tmp_path)).collect(), cols) == multiset(rows)
+    whole, split = (sorted_rows(streamed_cleansed_lines_table(spark, d)) for d in (sf0001, str(tmp_path)))
+    assert whole and split == whole
