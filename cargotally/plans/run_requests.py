@@ -4,8 +4,8 @@ Validation resolves defaults and rejects malformed requests before any delivery
 read.  The summaries of all accepted runs are then computed together: dedup happens
 before the range and country filters, so every run with the same dedup configuration
 shares one set of survivors.  Each configuration (usually one or two) is deduplicated
-and totalled once; the totals are joined to the runs using it by month, and all runs'
-summaries come from one aggregate keyed by run id.
+once and summed per summary group for each choice of delivery types; the sums become the
+rows of every run in reach without another shuffle.
 
 Applying the requests in order to a store is expressed set-wise: each stored
 partition ends with the rows of the last passing run that produced it, or keeps its old
@@ -15,7 +15,7 @@ rows; this is what applying them one after another gives, in one write.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargotally.functions.codes import BONUS_TYPES, ROUTINE_TYPES
@@ -36,8 +36,8 @@ from cargotally.sources.store import read_store, write_partitions, write_partiti
 from cargotally.sources.workspace import new_work_dir
 from cargotally.tables import read_table
 
-# What tells apart the quantities that any run could add up: its summary key, type and unit.
-SUMMED_BY = ("pais", "fecha_proceso", "transporte", "ruta", "material", "precio", "tipo_entrega", "unidad")
+# What tells apart the summary rows of one run, by the names of the raw lines.
+SUMMARY_GROUP = ("pais", "fecha_proceso", "transporte", "ruta", "material", "precio")
 
 
 def _str_array(values) -> Column:
@@ -105,44 +105,84 @@ def _survivors(lines: DataFrame, mode: str, keys: tuple[str, ...]) -> DataFrame:
     return deduplicate(lines, rules)
 
 
+def _with_policy(runs: DataFrame) -> DataFrame:
+    """``runs`` that cover any date, each with its ``policy``: the smallest id among the runs with the
+    same dedup configuration and the same type lists.  They differ only in reach and case factor."""
+    alike = Window.partitionBy("mode", "keys", "routine", "bonus")
+    return runs.where(F.col("start_date") <= F.col("end_date")).withColumn("policy", F.min("run_id").over(alike))
+
+
+def quantities_by_policy(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per ``policy`` and summary group, the routine, bonus and whole quantity in cases (``_cs``) and in
+    single units (``_st``).
+
+    The distinct dedup configurations are read first (at most one for each choice of columns,
+    whatever the number of requests).  Each is deduplicated once, over the dates that its runs
+    span, and its survivors are summed for every policy that counts their type.
+    """
+    runs = _with_policy(runs)
+    span = (F.min("start_date").alias("first"), F.max("end_date").alias("last"))
+    configs = sorted((r["mode"], tuple(r["keys"]), r["first"], r["last"]) for r in runs.groupBy("mode", "keys").agg(*span).collect())
+    counted = (
+        runs.groupBy("mode", "keys", "policy", "routine", "bonus")
+        .agg(*span)
+        .withColumn("tipo_entrega", F.explode(F.array_union("routine", "bonus")))
+        .withColumn("_routine", F.array_contains("routine", F.col("tipo_entrega")))
+        .withColumn("_bonus", F.array_contains("bonus", F.col("tipo_entrega")))
+        .drop("routine", "bonus")
+    )
+    lines = valid_lines(raw.select(*RAW_COLUMNS))
+    tagged = None
+    # Without a run that covers a date, the range is empty.
+    for mode, keys, first, last in configs or [("none", (), DEFAULT_END, DEFAULT_START)]:
+        types = counted.where((F.col("mode") == mode) & (F.col("keys") == _str_array(keys))).drop("mode", "keys")
+        piece = (
+            _survivors(lines, mode, keys)
+            .where(F.col("fecha_proceso").between(first, last))
+            .select(*SUMMARY_GROUP, "tipo_entrega", "unidad", "cantidad")
+            .join(F.broadcast(types), "tipo_entrega")
+            .where(F.col("fecha_proceso").between(F.col("first"), F.col("last")))
+        )
+        tagged = piece if tagged is None else tagged.unionByName(piece)
+    sums = [
+        F.sum(F.when(counts & (F.col("unidad") == unit), F.col("cantidad")).otherwise(0)).alias(f"{name}_{unit.lower()}")
+        for name, counts in (("routine", F.col("_routine")), ("bonus", F.col("_bonus")), ("total", F.lit(True)))
+        for unit in ("CS", "ST")
+    ]
+    return tagged.groupBy("policy", *SUMMARY_GROUP).agg(*sums)
+
+
 def summaries_by_run(raw: DataFrame, params: DataFrame) -> DataFrame:
     """The summary rows of every accepted request, tagged with ``run_id``.
 
     Dedup comes before the range and country filters, so runs sharing a dedup configuration
-    share its survivors.  The distinct configurations are read first (at most one for each
-    choice of columns, whatever the number of requests).  Each is deduplicated and totalled
-    per summary key, type and unit once, over all valid lines.  The totals meet the runs of
-    their month through an equi-join, then the exact range; a reversed range covers no month.
+    share its survivors, and those that also share their type lists share all sums.
     """
     runs = resolved_runs(params)
-    months = F.when(
-        F.col("start_date") <= F.col("end_date"),
-        F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month")),
-    ).otherwise(F.array().cast("array<date>"))
-    by_month = runs.drop("requested_at").withColumn("_month", F.explode(months))
+    return summaries_from_quantities(quantities_by_policy(raw, runs), runs)
+
+
+def summaries_from_quantities(quantities: DataFrame, runs: DataFrame) -> DataFrame:
+    """The summary rows of ``runs`` from :func:`quantities_by_policy`.
+
+    Each group is already summed, so it becomes one row for each run that it is in reach of,
+    where it lies.  Runs are found by policy and month, then by the exact range.
+    """
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month"))
+    by_month = _with_policy(runs).select(
+        "run_id", "policy", "start_date", "end_date", "country", "factor", F.explode(months).alias("_month")
+    )
     reach = F.col("fecha_proceso").between(F.col("start_date"), F.col("end_date")) & (
         F.col("country").isNull() | (F.col("pais") == F.col("country"))
     )
-    configs = sorted((r["mode"], tuple(r["keys"])) for r in runs.select("mode", "keys").distinct().collect())
-    lines = valid_lines(raw.select(*RAW_COLUMNS))
-    tagged = None
-    for mode, keys in configs or [("none", ())]:
-        totals = _survivors(lines, mode, keys).groupBy(*SUMMED_BY).agg(F.sum("cantidad").alias("cantidad"))
-        users = by_month.where((F.col("mode") == mode) & (F.col("keys") == _str_array(keys)))
-        piece = totals.withColumn("_month", F.trunc("fecha_proceso", "month")).join(users, "_month").where(reach)
-        tagged = piece if tagged is None else tagged.unionByName(piece)
-    kept = tagged.where(
-        F.array_contains("routine", F.col("tipo_entrega")) | F.array_contains("bonus", F.col("tipo_entrega"))
-    )
-    factor = F.when(F.col("unidad") == "CS", F.col("factor")).when(F.col("unidad") == "ST", F.lit(1).cast("bigint"))
-    units = F.col("cantidad").cast("bigint") * factor
-    zero = F.lit(0).cast("bigint")
-    totals = kept.withColumn("_units", units).groupBy(
-        "run_id", "pais", "fecha_proceso", "transporte", "ruta", "material", "precio"
-    ).agg(
-        F.sum(F.when(F.array_contains("routine", F.col("tipo_entrega")), F.col("_units")).otherwise(zero)).alias("unidades_rutina"),
-        F.sum(F.when(F.array_contains("bonus", F.col("tipo_entrega")), F.col("_units")).otherwise(zero)).alias("unidades_bonificacion"),
-        F.sum("_units").alias("total_unidades"),
+    tagged = quantities.withColumn("_month", F.trunc("fecha_proceso", "month"))
+    totals = tagged.join(F.broadcast(by_month), ["policy", "_month"]).where(reach).select(
+        "run_id",
+        *SUMMARY_GROUP,
+        *[
+            (F.col(f"{name}_cs") * F.col("factor") + F.col(f"{name}_st")).alias(column)
+            for name, column in (("routine", "unidades_rutina"), ("bonus", "unidades_bonificacion"), ("total", "total_unidades"))
+        ],
     )
     return totals.select(
         "run_id",

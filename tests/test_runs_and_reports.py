@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,14 @@ def test_summaries_by_run_equal_each_run_alone(spark, sf0001):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_rows_are_not_shuffled_once_for_each_run(spark, sf0001):
+    """Rows of overlapping runs are many times the input, and a month is a large share of it."""
+    plan = run_requests.summaries_by_run_table(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(policy" in plan
+    assert "hashpartitioning(_month" not in plan
+    assert not re.search(r"hashpartitioning\(run_id#\w+, pais", plan)
+
+
 def test_rejected_requests_give_reasons(spark, sf0001):
     out = {r["run_id"]: r for r in run_requests.run_params_validation_table(spark, sf0001).collect()}
     params = {r["run_id"]: r for r in read_table(spark, sf0001, "run_params").collect()}
