@@ -14,6 +14,8 @@ rows; this is what applying them one after another gives, in one write.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from cargotally.plans.rules import (
     KNOWN_ENVIRONMENTS,
 )
 from cargotally.plans.rules import DeliveryRules
-from cargotally.plans.summary import deduplicate, valid_lines
+from cargotally.plans.summary import deduplicate, lines_that_can_count, valid_lines
 from cargotally.schema import PARTITION_KEYS, RAW_COLUMNS, STORE_COLUMNS
 from cargotally.sources.store import read_store, write_partitions, write_partitions_whole
 from cargotally.sources.workspace import new_work_dir
@@ -99,10 +101,11 @@ def resolved_runs(params: DataFrame) -> DataFrame:
     )
 
 
-def _survivors(lines: DataFrame, mode: str, keys: tuple[str, ...]) -> DataFrame:
-    """Valid lines after one dedup configuration: by key, whole rows, or none."""
-    rules = DeliveryRules(drop_duplicates=mode != "none", dedup_keys=keys if mode == "keys" else ())
-    return deduplicate(lines, rules)
+def _survivors(raw: DataFrame, mode: str, keys: tuple[str, ...], first: _dt.date, last: _dt.date) -> DataFrame:
+    """Valid lines dated ``first`` to ``last`` after one dedup configuration: by key, whole rows, or none."""
+    rules = DeliveryRules(first, last, drop_duplicates=mode != "none", dedup_keys=keys if mode == "keys" else ())
+    lines = valid_lines(lines_that_can_count(raw.select(*RAW_COLUMNS), rules))
+    return deduplicate(lines, rules).where(F.col("fecha_proceso").between(first, last))
 
 
 def _with_policy(runs: DataFrame) -> DataFrame:
@@ -131,14 +134,12 @@ def quantities_by_policy(raw: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("_bonus", F.array_contains("bonus", F.col("tipo_entrega")))
         .drop("routine", "bonus")
     )
-    lines = valid_lines(raw.select(*RAW_COLUMNS))
     tagged = None
     # Without a run that covers a date, the range is empty.
     for mode, keys, first, last in configs or [("none", (), DEFAULT_END, DEFAULT_START)]:
         types = counted.where((F.col("mode") == mode) & (F.col("keys") == _str_array(keys))).drop("mode", "keys")
         piece = (
-            _survivors(lines, mode, keys)
-            .where(F.col("fecha_proceso").between(first, last))
+            _survivors(raw, mode, keys, first, last)
             .select(*SUMMARY_GROUP, "tipo_entrega", "unidad", "cantidad")
             .join(F.broadcast(types), "tipo_entrega")
             .where(F.col("fecha_proceso").between(F.col("first"), F.col("last")))

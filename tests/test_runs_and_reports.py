@@ -58,6 +58,13 @@ def test_rows_are_not_shuffled_once_for_each_run(spark, sf0001):
     assert not re.search(r"hashpartitioning\(run_id#\w+, pais", plan)
 
 
+def test_quality_report_reads_only_dates_that_a_run_can_count(spark, sf0001):
+    """The scan of every dedup configuration whose key holds the date is bounded by its runs' dates."""
+    plan = run_requests.quality_by_run_table(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "deliveries.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(fecha_proceso" in line for line in scans)
+
+
 def test_rejected_requests_give_reasons(spark, sf0001):
     out = {r["run_id"]: r for r in run_requests.run_params_validation_table(spark, sf0001).collect()}
     params = {r["run_id"]: r for r in read_table(spark, sf0001, "run_params").collect()}
