@@ -229,42 +229,49 @@ def apply_runs_in_order(
     """Apply every request to the store as a scheduler would, in request order (ties by
     run id): rejected requests and those failing a check do nothing; a passing request
     replaces each partition present in its rows.  Writes the final partitions once and a
-    run log (``run_id``, ``status``, ``rows``) at ``log_path``; returns the log.
+    run log (``run_id``, ``status``, ``rows``) at ``log_path``; returns the log.  Counts per run
+    and partition are kept at ``<log_path>-partitions``.
     """
-    summaries = add_partition_key(summaries_by_run(raw, params)).persist(StorageLevel.MEMORY_AND_DISK)
+    runs = resolved_runs(params)
+    # Kept once for all runs; the rows of each run follow from it and are never stored together.
+    quantities = quantities_by_policy(raw, runs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quality = quality_by_run(summaries.drop("fecha_folder"), params)
+        spark, rules = raw.sparkSession, summary_rules()
+        summaries = add_partition_key(summaries_from_quantities(quantities, runs))
+        # One row for each run and partition, kept beside the log.
+        parts_path = f"{log_path}-partitions"
+        summaries.groupBy("run_id", *PARTITION_KEYS).agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(r.violation).cast("bigint").alias(r.name) for r in rules]
+        ).write.mode("errorifexists").parquet(parts_path)
+        parts = spark.read.parquet(parts_path)
+        quality = parts.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ("rows", *(r.name for r in rules))])
         validation = validate_run_params(params)
+        passed = F.lit(True)
+        for r in rules:
+            passed = passed & (F.coalesce(r.name, F.lit(0)) == 0)
         log = validation.join(quality, "run_id", "left").select(
             "run_id",
             F.when(~F.col("accepted"), "rejected")
-            .when(~F.col("passed"), "failed_check")
-            .when(F.col("rows") == 0, "no_rows")
+            .when(~passed, "failed_check")
+            .when(F.col("rows").isNull(), "no_rows")
             .otherwise("applied")
             .alias("status"),
             F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
             "reason",
         )
         log.write.mode("errorifexists").parquet(log_path)
-        spark = raw.sparkSession
         applied = spark.read.parquet(log_path).where(F.col("status") == "applied").select("run_id")
         order = params.select("run_id", F.struct("requested_at", "run_id").alias("_order"))
-        touched = (
-            summaries.select("run_id", *PARTITION_KEYS)
-            .distinct()
-            .join(applied, "run_id", "left_semi")
-            .join(order, "run_id")
-        )
-        winners = touched.groupBy(*PARTITION_KEYS).agg(F.max_by("run_id", "_order").alias("run_id"))
-        final_rows = summaries.join(winners, ["run_id", *PARTITION_KEYS], "left_semi").select(*STORE_COLUMNS)
-        final_rows = final_rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_partitions(final_rows, store_path, rows=final_rows.count())
-        finally:
-            final_rows.unpersist()
+        touched = parts.join(applied, "run_id", "left_semi").join(order, "run_id")
+        winners = touched.groupBy(*PARTITION_KEYS).agg(F.max_by(F.struct("run_id", "rows"), "_order").alias("_last"))
+        winners = winners.select(*PARTITION_KEYS, "_last.run_id", "_last.rows")
+        rows = winners.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        last = F.broadcast(winners.drop("rows"))
+        final_rows = summaries.join(last, ["run_id", *PARTITION_KEYS], "left_semi").select(*STORE_COLUMNS)
+        write_partitions(final_rows, store_path, rows=rows)
         return spark.read.parquet(log_path)
     finally:
-        summaries.unpersist()
+        quantities.unpersist()
 
 
 def run_params_validation_table(spark: SparkSession, tables_dir: str) -> DataFrame:

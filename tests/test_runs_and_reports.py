@@ -65,6 +65,16 @@ def test_quality_report_reads_only_dates_that_a_run_can_count(spark, sf0001):
     assert scans and all("GreaterThanOrEqual(fecha_proceso" in line for line in scans)
 
 
+def test_applying_runs_never_stores_the_rows_of_all_runs(spark, sf0001, tmp_path, monkeypatch):
+    """Overlapping runs have many times the rows of the store that they leave."""
+    raw = read_table(spark, sf0001, "deliveries").where("pais = 'GT' AND fecha_proceso LIKE '2025030%'")
+    kept, persist = [], type(raw).persist
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    log = run_requests.apply_runs_in_order(raw, read_table(spark, sf0001, "run_params"), f"{tmp_path}/store", f"{tmp_path}/log")
+    assert log.where("status = 'applied'").count() > 1 and read_store(spark, f"{tmp_path}/store").count() > 0
+    assert not [columns for columns in kept if "run_id" in columns]
+
+
 def test_rejected_requests_give_reasons(spark, sf0001):
     out = {r["run_id"]: r for r in run_requests.run_params_validation_table(spark, sf0001).collect()}
     params = {r["run_id"]: r for r in read_table(spark, sf0001, "run_params").collect()}
