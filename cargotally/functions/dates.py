@@ -22,12 +22,14 @@ _ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 def parse_yyyymmdd(c: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; NULL unless it is eight digits forming a real date.
 
-    The length test comes first because Java's ``$`` also matches before a final line
-    break, and ``try_to_date`` alone accepts padded or short text under some policies.
+    Casting ``yyyy-MM-dd`` text takes a fraction of the time of parsing by a pattern.  It asks
+    for a year of four digits and for digits in month and day, but passes over what follows
+    the day, so the last of the eight characters is tested here.
     """
     c = as_column(c)
-    eight_digits = (F.length(c) == 8) & c.rlike("^[0-9]{8}$")
-    return F.when(eight_digits, F.try_to_date(c, "yyyyMMdd"))
+    eight = (F.length(c) == 8) & F.substring(c, 8, 1).between("0", "9")
+    parts = (F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when(eight, F.concat_ws("-", *parts).try_cast("date"))
 
 
 def yyyymmdd_text(c: Column | str) -> Column:

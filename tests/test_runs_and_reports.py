@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cargotally.functions.dates import parse_yyyymmdd
 from cargotally.operators.quality import QualityGateError
 from cargotally.plans import diagnostics, file_queries, reports, run_requests
 from cargotally.plans.job import run_delivery_job
@@ -345,3 +346,11 @@ def test_resends_by_sender(spark):
     corrected = spark.createDataFrame([(1, 1, "x"), (1, 2, "y\r"), (2, 1, "x"), (2, 2, "y")], lines.schema)
     got = file_queries.resends_by_sender(log, lines, corrected_log, corrected).collect()
     assert {tuple(r) for r in got} == {("a", 2, 1, 0), (None, 1, 1, 1), ("b", 3, 3, 1)}
+
+
+def test_dates_are_read_without_a_pattern_parser(spark):
+    # Made-up texts: only eight digits that form a real date are dates.
+    texts = ["20240229", "20230229", "2025011 ", "2025011T", " 2025011", "+2025011", "2025-1-1", "20251301", "2025011", None]
+    dated = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_yyyymmdd("t").alias("d"))
+    assert {r["t"] for r in dated.where("d is not null").collect()} == {"20240229"}
+    assert "gettimestamp" not in dated._jdf.queryExecution().analyzed().toString().lower()
