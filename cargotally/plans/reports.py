@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargotally.operators.quality import first_failure, violation_counts, summary_rules
@@ -223,15 +223,54 @@ def daily_volume(summary: DataFrame, start: dt.date = DEFAULT_START, end: dt.dat
 
 def units_by_level(summary: DataFrame) -> DataFrame:
     """Units and the exact numbers of products and transports for every subset of country, route and
-    month, down to none, the grand total.  NULL in one of the three columns means all."""
-    return summary.cube("pais", "ruta_id", "mes_proceso").agg(
-        F.sum("unidades_rutina").alias("routine"),
-        F.sum("unidades_bonificacion").alias("bonus"),
-        F.sum("total_unidades").alias("total"),
-        F.countDistinct("material_id").alias("products"),
-        F.countDistinct("transporte_id").alias("transports"),
+    month, down to none, the grand total.  NULL in one of the three columns means all.
+
+    Each product and transport is first kept once for each country, route and month.  With its rows
+    sorted, it is new at a level where the level's columns differ from the row before, so three
+    sorts mark the rows to count at all eight levels.  Only the sums of these marks are rolled up.
+    """
+    level = ["pais", "ruta_id", "mes_proceso"]
+    units = {"routine": "unidades_rutina", "bonus": "unidades_bonificacion", "total": "total_unidades"}
+    # Units stay with the product alone, so that they are summed once.
+    product = F.struct(F.lit(True).alias("is_product"), F.col("material_id").alias("item"), *(F.col(c).alias(n) for n, c in units.items()))
+    transport = F.struct(F.lit(False).alias("is_product"), F.col("transporte_id").cast("string").alias("item"), *(F.lit(None).cast("bigint").alias(n) for n in units))
+    items = summary.select(*level, F.inline(F.array(product, transport)))
+    once = items.groupBy("item", "is_product", *level).agg(*(F.sum(n).alias(n) for n in units))
+
+    # Each subset of the columns is the beginning of one of these orders.
+    marks = {}
+    for order in (level, [*level[1:], level[0]], [level[2], *level[:2]]):
+        sorted_items = Window.partitionBy("item", "is_product").orderBy(*order)
+        before = {c: f"_{c}_by_{order[0]}" for c in order}
+        first = f"_first_by_{order[0]}"
+        once = once.withColumns({name: F.lag(c).over(sorted_items) for c, name in before.items()} | {first: F.row_number().over(sorted_items) == 1})
+        new = F.col(first)
+        marks[()] = new
+        for i, column in enumerate(order):
+            new = new | ~F.col(column).eqNullSafe(F.col(before[column]))
+            marks[tuple(c for c in level if c in order[: i + 1])] = new
+    names = {subset: "_".join(("new", *subset)) for subset in marks}
+    counted = once.groupBy(*level, "is_product").agg(
+        *(F.sum(n).alias(n) for n in units), *(F.count_if(mark).alias(names[subset]) for subset, mark in marks.items())
+    )
+    # Two rows for each country, route and month are left to roll up.
+    of = {"products": F.col("is_product"), "transports": ~F.col("is_product")}
+    rolled = counted.cube(*level).agg(
+        F.grouping_id().alias("_level"),
+        *(F.sum(n).alias(n) for n in units),
+        *(F.sum(F.when(kind, F.col(name))).alias(f"{items}_{name}") for items, kind in of.items() for name in names.values()),
     )
 
+    def at_level(items: str) -> Column:
+        found = F.lit(None).cast("bigint")
+        for subset, name in names.items():
+            # The grouping id has a bit for each column that is summed over, the first one highest.
+            number = sum(4 >> i for i, column in enumerate(level) if column not in subset)
+            found = F.when(F.col("_level") == number, F.col(f"{items}_{name}")).otherwise(found)
+        return found.alias(items)
+
+    return rolled.select(*level, *units, at_level("products"), at_level("transports"))
+
 
 def prices_in_force(summary: DataFrame) -> DataFrame:
     """Each summary row's price beside the last earlier price of its product in its country.

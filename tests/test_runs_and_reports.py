@@ -4,6 +4,7 @@ exact counts, file reports against direct computation, and plan shape."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import re
 
@@ -354,3 +355,27 @@ def test_dates_are_read_without_a_pattern_parser(spark):
     dated = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_yyyymmdd("t").alias("d"))
     assert {r["t"] for r in dated.where("d is not null").collect()} == {"20240229"}
     assert "gettimestamp" not in dated._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_levels_are_expanded_only_after_items_are_counted(spark):
+    day = dt.date(2025, 1, 1)
+    # Made-up summary rows: a product and a transport that occur on several routes and in several countries.
+    rows = [("GT", 1, 1, "A", 7, 1), ("GT", 2, 1, "A", 7, 2), ("SV", 1, 2, "A", 8, 4), ("SV", 1, 2, "B", 7, 8), ("GT", 1, 1, "A", 9, 16)]
+    schema = "pais string, ruta_id int, mes_proceso int, material_id string, transporte_id int, total_unidades bigint"
+    summary = spark.createDataFrame(rows, schema).withColumns(
+        {"fecha_proceso": F.lit(day), "unidades_rutina": F.col("total_unidades"), "unidades_bonificacion": F.lit(0).cast("bigint")}
+    )
+    levels = reports.units_by_level(summary)
+    want = set()
+    for keep in itertools.product((True, False), repeat=3):
+        groups = {}
+        for row in rows:
+            groups.setdefault(tuple(v if k else None for v, k in zip(row[:3], keep)), []).append(row)
+        for key, found in groups.items():
+            total = sum(r[5] for r in found)
+            want.add((*key, total, 0, total, len({r[3] for r in found}), len({r[4] for r in found})))
+    got = [tuple(r) for r in levels.collect()]
+    assert set(got) == want and len(got) == len(want)
+    # A plan is written from its end to its start.
+    plan = levels._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand") == 1 and plan.index("Expand") < plan.index("Window")
