@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import os
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -379,3 +380,18 @@ def test_levels_are_expanded_only_after_items_are_counted(spark):
     # A plan is written from its end to its start.
     plan = levels._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Expand") == 1 and plan.index("Expand") < plan.index("Window")
+
+
+def test_rejected_lines_need_no_join(spark):
+    # Made-up lines: three of one key, the cheapest twice, and one of an unknown type.
+    line = ("GT", "20250101", 1, 1, "ZPRE", "AA000001", Decimal("2.00"), 5, "CS")
+    cheap, other = (*line[:6], Decimal("1.00"), *line[7:]), (*line[:4], "X", *line[5:])
+    raw = spark.createDataFrame([line, cheap, cheap, other], RAW_SCHEMA)
+    rejected = diagnostics.rejected_lines(raw)
+    assert sorted((r["precio"], r["tipo_entrega"], r["reason"]) for r in rejected.collect()) == [
+        (Decimal("1.00"), "ZPRE", "duplicate"), (Decimal("2.00"), "X", "unknown_type"), (Decimal("2.00"), "ZPRE", "duplicate"),
+    ]
+    assert "Join" not in rejected._jdf.queryExecution().optimizedPlan().toString()
+    # Under a key without the product the cheapest line is kept as well.
+    by_country = diagnostics.rejected_lines(raw, DeliveryRules(dedup_keys=("pais",)))
+    assert {(r["precio"], r["reason"]) for r in by_country.collect()} == {(Decimal("1.00"), "duplicate"), (Decimal("2.00"), "duplicate")}
