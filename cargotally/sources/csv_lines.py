@@ -11,7 +11,9 @@ and keep a row whose cells do not parse, with NULL in those cells:
   to two places; an unreadable or too large price is NULL.
 
 Parsing is Spark's own CSV parser (``from_csv`` / the CSV source), so it runs in the
-JVM, row by row inside each task, with no Python in the loop.
+JVM, row by row inside each task, with no Python in the loop.  Parsed rows come out of
+``inline``: conditions on their fields then test the fields, where Spark would otherwise
+parse the line again for each condition.
 """
 
 from __future__ import annotations
@@ -62,8 +64,7 @@ def parse_csv_lines(
 ) -> DataFrame:
     """Typed delivery rows from a table of CSV lines; ``keep`` columns are carried along."""
     body = data_lines(lines, line_no, line)
-    parsed = F.from_csv(F.col("_text"), RAW_DDL, CSV_OPTIONS).alias("_row")
-    return body.select(*keep, parsed).select(*keep, *[F.col(f"_row.{c}").alias(c) for c in RAW_COLUMNS])
+    return body.select(*keep, F.inline(F.array(F.from_csv(F.col("_text"), RAW_DDL, CSV_OPTIONS))))
 
 
 def field_count(text: Column) -> Column:
@@ -78,7 +79,8 @@ def parse_csv_lines_with_text(lines: DataFrame, keep: Sequence[str] = ()) -> Dat
     body = data_lines(lines)
     typed = F.from_csv(F.col("_text"), RAW_DDL, CSV_OPTIONS).alias("_row")
     text = F.from_csv(F.col("_text"), TEXT_DDL, CSV_OPTIONS).alias("_raw")
-    return body.select(*keep, typed, text, field_count(F.col("_text")).alias("fields")).select(
+    parsed = F.inline(F.array(F.struct(typed, text, field_count(F.col("_text")).alias("fields"))))
+    return body.select(*keep, parsed).select(
         *keep,
         "fields",
         *[F.col(f"_row.{c}").alias(c) for c in RAW_COLUMNS],

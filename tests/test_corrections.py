@@ -12,6 +12,7 @@ import pytest
 from cargotally.operators.quality import QualityGateError
 from cargotally.plans import corrections, file_queries
 from cargotally.plans.rules import DeliveryRules
+from cargotally.plans.summary import delivery_summary_with_key
 from cargotally.plans.summary_sql import SUMMARY_CTES
 from cargotally.schema import RAW_COLUMNS
 from cargotally.sources.csv_lines import parse_csv_lines
@@ -113,3 +114,10 @@ def test_rerun_ranges_cross_months_and_end_at_gaps(spark):
         ("GT", dt.date(2025, 1, 3), dt.date(2025, 1, 3), 1, 4, day(4)),
         ("gt", dt.date(2025, 1, 2), dt.date(2025, 1, 2), 1, 8, day(8)),
     }
+
+
+def test_conditions_on_fields_do_not_parse_the_line_again(spark):
+    lines = spark.createDataFrame([(1, 1, "header"), (1, 2, "GT,20250101,1,2,ZPRE,AA000001,1.50,3,ST")], "file_id long, line_no int, line string")
+    summary = delivery_summary_with_key(parse_csv_lines(lines))
+    assert summary.count() == 1
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
