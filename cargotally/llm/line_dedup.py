@@ -95,19 +95,19 @@ def index_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
 
 
 def probe_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
-    """The segment keys that a line at most ``max_edits`` longer, or equally long, can meet.
+    """The segment keys that a line at most ``max_edits`` longer, or equally long, can meet, besides
+    those it has itself in the index.
 
     Before segment ``i`` there are at most ``i`` edits, after it at most ``max_edits - i``,
     or an earlier or later segment matches too.
     """
     keys = []
     for longer in range(max_edits + 1):
-        # Lines of equal length have keys in common with the index, written alike to be computed once.
-        length = F.length(line) - longer if longer else F.length(line)
+        length = F.length(line) - longer
         for i in range(max_edits + 1):
             low = max(-i, longer - (max_edits - i))
             high = min(i, longer + max_edits - i)
-            keys += [_key(line, length, i, max_edits + 1, shift) for shift in range(low, high + 1)]
+            keys += [_key(line, length, i, max_edits + 1, shift) for shift in range(low, high + 1) if longer or shift]
     return F.array(*keys)
 
 
@@ -139,13 +139,16 @@ def candidate_pairs(keyed: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(line_id, other_id)``: pairs of lines that share a segment and nearly all letters; ``keyed`` has
     distinct ``line_id`` and the ``line_keys`` of each as ``keys``."""
 
-    def entries(keys: str) -> DataFrame:
-        return keyed.select(F.explode(f"keys.{keys}").alias("key"), "line_id", "keys.letters")
+    def entries(keys: str, *names: str) -> DataFrame:
+        return keyed.select(F.explode(f"keys.{keys}").alias("key"), "line_id", "keys.letters").toDF("key", *names)
 
-    indexed = entries("index").toDF("key", "other_id", "other_letters")
-    near = (F.col("line_id") != F.col("other_id")) & counts_within(F.col("letters"), F.col("other_letters"), max_edits)
-    met = entries("probes").join(indexed, "key").where(near)
-    return met.select(F.greatest("line_id", "other_id").alias("line_id"), F.least("line_id", "other_id").alias("other_id")).distinct()
+    def met(keys: str) -> DataFrame:
+        near = (F.col("one_id") != F.col("other_id")) & counts_within(F.col("one_letters"), F.col("other_letters"), max_edits)
+        found = entries(keys, "one_id", "one_letters").join(entries("index", "other_id", "other_letters"), "key").where(near)
+        return found.select(F.greatest("one_id", "other_id").alias("line_id"), F.least("one_id", "other_id").alias("other_id"))
+
+    # Both joins read the index as it was moved once.
+    return met("probes").union(met("index")).distinct()
 
 
 def verified_pairs(pairs: DataFrame, texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:

@@ -139,6 +139,14 @@ def test_quality_counts_equal_direct_counts(odd):
         assert r.base_failed == (len(ws) < 20 or 100 * len(covered) > 30 * len(ws))
 
 
+def test_quality_rules_store_no_texts(monkeypatch, odd):
+    written = []
+    keep = quality.stored
+    monkeypatch.setattr(quality, "stored", lambda df, label: written.append(df.columns) or keep(df, label))
+    quality.passing(odd)
+    assert written == [["of_lang", "usual_characters", "usual_words"]]
+
+
 def test_each_language_has_its_own_usual_characters(spark):
     draw = random.Random(6)
     text = lambda letters: " ".join("".join(draw.choices(letters, k=6)) for _ in range(60))
@@ -207,6 +215,12 @@ def test_similar_lines_equal_brute_force(spark, characters):
     assert got == {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and edits(a, b) <= 2}
 
 
+def test_keys_of_the_index_are_not_moved_again_as_probes(spark):
+    keys = line_dedup.line_keys(F.lit("abcdefghijklmnopqr"))
+    found = spark.range(1).select(keys.alias("keys")).select(F.array_intersect("keys.index", "keys.probes"), F.size("keys.probes")).first()
+    assert tuple(found) == ([], 9)
+
+
 def test_few_templated_lines_are_compared(spark):
     draw = random.Random(7)
     line = lambda: f"Order {draw.randrange(10**8):08d} was delivered to customer {draw.randrange(10**8):08d} in time."
