@@ -23,6 +23,8 @@ COUNTED = "abcdefghiklmnoprstuvwy0123456789"
 HEAD = 512
 #: Characters after the first difference by which most dissimilar lines are told apart.
 OPENING = 16
+#: Most bits that tell documents without repeated lines from others: every task gets them.
+MOST_MARKS = 1 << 25
 
 
 def _from_first_difference(a: Column, b: Column) -> Column:
@@ -194,18 +196,39 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     return places.groupBy("place.doc_id", "place.row_hash").agg(F.sort_array(F.collect_set("place.at")).alias("repeated"))
 
 
+def with_marks(rows: DataFrame, hashes: DataFrame, most_marks: int = MOST_MARKS) -> DataFrame:
+    """``rows`` with ``marked``, which is false only where ``row_hash`` is not among ``hashes``.
+
+    Each hash sets one bit of at least eight for each hash, up to ``most_marks``; few other rows
+    meet one that is set.  The bits are small enough to send to all tasks, as the hashes are not.
+    """
+    marks = F.lit(min(max(8 * hashes.count(), 64), most_marks)).cast("long")
+    place = F.pmod("row_hash", marks)
+    one = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    bits = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    met = rows.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("_word"), "left")
+    marked = F.coalesce(F.getbit("_bits", (place % 64).cast("int")) == 1, F.lit(False))
+    return met.select(*rows.columns, marked.alias("marked"))
+
+
 def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``; a document may keep an empty text."""
+    """``docs`` with the repeated lines taken out of ``text``; a document may keep an empty text.
+
+    Only documents that may have such lines are moved to meet the list of them.
+    """
     repeats = stored(repeated_lines(docs, max_edits, min_chars), "repeats-of-documents").toDF("of_doc", "of_row", "repeated")
     rows = docs.select(F.struct("*").alias("row"), row_hash(docs).alias("row_hash"))
-    joined = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.col("row_hash") == F.col("of_row")), "left")
+    rows = with_marks(rows, repeats.select(F.col("of_row").alias("row_hash")))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.col("row_hash") == F.col("of_row"))
+    joined = rows.where("marked").join(repeats, same, "left")
 
     def left(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
         return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
     text = F.when(F.isnull("repeated"), F.col("row.text")).otherwise(bound(F.split("row.text", "\n", -1), left))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    cleaned = joined.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    return cleaned.union(rows.where("not marked").select(*(F.col(f"row.`{c}`") for c in docs.columns)))
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -254,6 +254,24 @@ def test_short_lines_repeat_exactly_only(spark):
     assert sorted(map(tuple, line_dedup.without_repeated_lines(docs).collect())) == [(1, "All rights reserved.\n\nYes."), (2, "No.\n"), (3, "")]
 
 
+def test_documents_without_repeated_lines_are_told_from_others(spark):
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("row_hash"))
+    hashes = rows.where("id % 50 = 0").select("row_hash")
+    marked = {r.id for r in line_dedup.with_marks(rows, hashes).where("marked").collect()}
+    assert marked >= set(range(0, 5000, 50)) and len(marked) < 1000
+    assert line_dedup.with_marks(rows, hashes, most_marks=64).where("marked").count() >= len(marked)
+    assert line_dedup.with_marks(rows, hashes.limit(0)).where("marked").count() == 0
+
+
+def test_only_documents_with_repeated_lines_meet_their_list(spark, monkeypatch):
+    met, with_marks = [], line_dedup.with_marks
+    monkeypatch.setattr(line_dedup, "with_marks", lambda rows, hashes: met.append(with_marks(rows, hashes)) or met[0])
+    docs = spark.range(400).selectExpr("id as doc_id", "if(id % 40 = 1, 'All rights reserved.\n', '') || 'text ' || id as text")
+    cleaned = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert cleaned == {i: ("All rights reserved.\n" if i == 1 else "") + f"text {i}" for i in range(400)}
+    assert 9 <= met[0].where("marked").count() < 200
+
+
 def test_chunks_end_where_a_direct_search_ends_them():
     draw = random.Random(9)
     texts = [bytes(draw.choices(b"abcdefgh \n", k=k)) for k in (1, 15, 16, 40, 5000)] + [b"G" * 10_000, b"8" * 600 + b"some words", b""]
