@@ -68,7 +68,7 @@ def arrange_for_write(df: DataFrame, keys: Sequence[str], rows: int | None = Non
     same = F.lit(True)
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
-    share = F.pmod(F.xxhash64(*df.columns), F.coalesce("_files", F.lit(1)))
+    share = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*df.columns), F.col("_files"))).otherwise(0)
     return df.join(F.broadcast(large), same, "left").repartition(tasks, *keys, share).select(*df.columns)
 
 
